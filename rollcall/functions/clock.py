@@ -66,9 +66,20 @@ def flag_time_label(ts: Column) -> Column:
     return F.date_format(ts, "EEE MMM d, hh:mm a")
 
 
+#: Local time text ``yyyy-MM-dd HH:mm:ss`` with each part captured.
+LOCAL_TIME_TEXT = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
+
+
 def parse_local_time(text: Column) -> Column:
-    """Parse ``yyyy-MM-dd HH:mm:ss`` into a zone-less timestamp; NULL when not a real time."""
-    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+    """Parse ``yyyy-MM-dd HH:mm:ss`` into a zone-less timestamp; NULL when the
+    text has another shape or is not a real time (month 13, Feb 30, 24:00:00).
+
+    Built from the parts, so the result never depends on the session time zone.
+    """
+    parts = [F.regexp_extract(text, LOCAL_TIME_TEXT, i).try_cast("int") for i in range(1, 7)]
+    shaped = F.coalesce(text.rlike(LOCAL_TIME_TEXT), F.lit(False))
+    return F.when(shaped & (parts[5] < 60) & (parts[3] < 24),
+                  F.try_make_timestamp_ntz(*parts))
 
 
 def month_start(year: int, month: int) -> str:
