@@ -156,3 +156,42 @@ def arrival_delay_quantiles_approx(spark: SparkSession, root: str,
     return (r.groupBy("class_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("class_id", "n", F.col("_q")[0].cast("double").alias("p50"),
                     F.col("_q")[1].cast("double").alias("p90")))
+
+
+def absence_risk_scores(spark: SparkSession, root: str, as_of: str = "2026-02-13",
+                        prior_weight: float = 4.0, half_life_days: float = 14.0) -> DataFrame:
+    """Chance that each enrolled student is absent at each of next week's sessions.
+
+    Learned from the reduced archive as a recency-weighted absence rate per
+    (student, class), shrunk towards the class's rate by ``prior_weight``
+    pseudo-sessions (so a student with little history scores near the class).
+    One row per scheduled (student, class) session date in the week after
+    ``as_of``.  All steps are grouped aggregates and joins.
+    """
+    from rollcall.operators import timetable as tt
+
+    hist, sc, classes = tables(spark, root, "attendance_history", "student_classes", "classes")
+    r = h.latest_per_key(hist).filter(F.col("attendance_date") <= F.lit(as_of).cast("date"))
+    age = F.datediff(F.lit(as_of).cast("date"), F.col("attendance_date"))
+    w = F.pow(F.lit(0.5), age / F.lit(half_life_days))
+    absent = F.coalesce(F.col("status") == "absent", F.lit(False)).cast("double")
+    r = r.withColumn("_w", w).withColumn("_a", absent * w)
+    per_pair = r.groupBy("student_id", "class_id").agg(F.sum("_w").alias("_sw"),
+                                                       F.sum("_a").alias("_sa"))
+    per_class = r.groupBy("class_id").agg((F.sum("_a") / F.sum("_w")).alias("_class_rate"))
+    enr = tt.scheduled_enrollments(sc, classes)
+    nxt = lg.span_dates(enr, _next_day(as_of, 1), _next_day(as_of, 7))
+    sess = enr.join(F.broadcast(nxt), "day").select("student_id", "class_id", "attendance_date")
+    j = sess.join(per_pair, ["student_id", "class_id"], "left").join(per_class, "class_id", "left")
+    prior = F.coalesce(F.col("_class_rate"), F.lit(0.0))
+    score = (F.coalesce(F.col("_sa"), F.lit(0.0)) + prior_weight * prior) / \
+        (F.coalesce(F.col("_sw"), F.lit(0.0)) + prior_weight)
+    return j.select("student_id", "class_id", "attendance_date",
+                    F.coalesce(F.col("_sw"), F.lit(0.0)).alias("evidence_weight"),
+                    score.alias("p_absent"))
+
+
+def _next_day(date: str, days: int) -> str:
+    import datetime as dt
+
+    return (dt.date.fromisoformat(date) + dt.timedelta(days=days)).isoformat()
