@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.clock import epoch_micros
 from rollcall.functions.tags import clean_uid, is_well_formed
+from rollcall.workspace import checkpoint_root
 
 DEBOUNCE_SECONDS = 5
 #: Default time bucket that bounds the rows of one reader or card in one task.
@@ -82,6 +83,10 @@ def debounce(scans: DataFrame, seconds: int = DEBOUNCE_SECONDS,
     # reader-bucket in one partition and removes the copies.
     s = (s.repartition("reader_id", "_b")
          .dropDuplicates(["reader_id", "_b", "scan_id"]))
+    # The deduplicated log feeds several branches below; a reliable checkpoint
+    # (in spark.checkpoint.dir) computes it once and cuts the lineage there.
+    checkpoint_root(s.sparkSession)
+    s = s.checkpoint()
 
     order = F.struct("_t", "scan_id")
     edges = (s.groupBy("reader_id", "_b")
@@ -108,7 +113,7 @@ def debounce(scans: DataFrame, seconds: int = DEBOUNCE_SECONDS,
         .alias("_continues"),
         F.coalesce((next_uid == F.col("uid")) & (next_t - F.col("_t") < gap), F.lit(False))
         .alias("_continued"),
-    )
+    ).checkpoint()
     singles = (flagged.filter(~F.col("_continues") & ~F.col("_continued"))
                .select("scan_id", "reader_id", "uid", "ts"))
 
@@ -165,6 +170,8 @@ def toggle(accepted: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFra
         F.max(F.when(odd, F.col("ts"))).over(run).alias("_run_odd"),
         F.max(F.when(~odd, F.col("ts"))).over(run).alias("_run_even"),
     )
+    checkpoint_root(windowed.sparkSession)
+    windowed = windowed.checkpoint()
     wb = Window.partitionBy("uid").orderBy("_b")
     before = wb.rowsBetween(Window.unboundedPreceding, -1)
     summary = windowed.groupBy("uid", "_b").agg(
