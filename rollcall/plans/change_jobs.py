@@ -116,7 +116,8 @@ def prefill_absent(spark: SparkSession, root: str, start: str = "2026-01-05",
 
 
 def _write_history(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    df.repartition("attendance_date").write.mode(mode).partitionBy("attendance_date").parquet(path)
+    (df.repartition("attendance_date", "class_id").write.mode(mode)
+     .partitionBy("attendance_date").parquet(path))
 
 
 def archive_into(spark: SparkSession, history_path: str, attendance: DataFrame,
@@ -213,7 +214,7 @@ def history_upsert(spark: SparkSession, root: str, stamp: str = ARCHIVE_STAMP,
     new_version = kept.select(*schemas.HISTORY_COLUMNS).unionByName(current)
     staged = f"{path}.__staged"
     new_version.write.mode("overwrite").parquet(staged)
-    (spark.read.parquet(staged).repartition("attendance_date").write.mode("overwrite")
+    (spark.read.parquet(staged).repartition("attendance_date", "class_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("attendance_date").parquet(path))
     result = spark.read.parquet(path).select(*schemas.HISTORY_COLUMNS)
     return latest_per_key(result).select(*schemas.HISTORY_COLUMNS)

@@ -110,3 +110,37 @@ def session_ledger(scans, students, classes, enrollments, start, end, grace=900)
             out[(sid, cid, d)] = (status, tin, tout, upd)
         d += dt.timedelta(days=1)
     return out
+
+
+def carried_state(scans, students, classes, enrollments):
+    """(class_id, date, student_id) -> (trigger_scan_id, status, time_in, time_out)."""
+    acc = debounce(clean(scans))
+    trans = toggle(acc)
+    teachers = {c["teacher_username"] for c in classes}
+    triggers = {}
+    for sid, _, _, ts in acc:
+        for t in teachers:
+            ch = chosen(classes, t, ts)
+            if ch is None:
+                continue
+            key = (ch["class_id"], ts.date())
+            if key not in triggers or (ts, sid) < triggers[key]:
+                triggers[key] = (ts, sid)
+    cls = {c["class_id"] for c in classes}
+    enr = {(e["student_id"], e["class_id"]) for e in enrollments
+           if e["enrollment_type"] in ("preset", "manual") and e["class_id"] in cls}
+    by_uid = {}
+    for scan_id, (uid, ts, st, tin, tout) in trans.items():
+        by_uid.setdefault(uid, []).append(((ts, scan_id), st, tin, tout))
+    rfid = {s["student_id"]: s["rfid"] for s in students}
+    out = {}
+    for (cid, d), trig in triggers.items():
+        for sid, c in enr:
+            if c != cid or sid not in rfid or rfid[sid] not in by_uid:
+                continue
+            before = [e for e in by_uid[rfid[sid]] if e[0] <= trig]
+            if not before:
+                continue
+            last = max(before)
+            out[(cid, d, sid)] = (trig[1], last[1], last[2], last[3])
+    return out
