@@ -123,23 +123,28 @@ def bounds(doc: np.ndarray, n: int) -> np.ndarray:
 
 def shingles(found: Words, n: int, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Text numbers and hashes of all runs of ``size`` words in ``n`` texts, in order.
-    A text with fewer words gives its whole sequence as one; one without words, none."""
+    A text with fewer words gives its whole sequence as one; one without words, none.
+
+    The first byte of a hash tells the run's length in bytes, longest first.  Long words
+    are rare ones, so the lowest hashes of a text are those least shared by chance."""
     steps = powers(size + 1)[0]
+    length = found.end - found.start
     count = max(len(found.hash) - size + 1, 0)
-    run = np.zeros(count, np.uint64)
+    run, width = np.zeros(count, np.uint64), np.zeros(count, np.int64)
     for k in range(size):
         run += found.hash[k:k + count] * steps[k]
+        width += length[k:k + count]
     whole = found.doc[:count] == found.doc[size - 1:] if count else np.zeros(0, bool)
     at = bounds(found.doc, n)
-    length = np.diff(at)
-    short = np.flatnonzero((length > 0) & (length < size))
-    if not len(short):
-        return found.doc[:count][whole], mix(run[whole])
-    few = np.zeros(len(short), np.uint64)
+    words_in = np.diff(at)
+    short = np.flatnonzero((words_in > 0) & (words_in < size))
+    few, few_width = words_in[short].astype(np.uint64), np.zeros(len(short), np.int64)
     for k in range(size - 1):
-        has = length[short] > k
+        has = words_in[short] > k
         few[has] += found.hash[at[short[has]] + k] * steps[k]
-    few += length[short].astype(np.uint64)
+        few_width[has] += length[at[short[has]] + k]
     doc = np.concatenate((found.doc[:count][whole], short))
-    order = np.argsort(doc, kind="stable")
-    return doc[order], mix(np.concatenate((run[whole], few)))[order]
+    order = np.argsort(doc, kind="stable") if len(short) else slice(None)
+    first = 255 - np.minimum(np.concatenate((width[whole], few_width)), 255)
+    hashes = mix(np.concatenate((run[whole], few))) >> np.uint64(8)
+    return doc[order], (hashes | first.astype(np.uint64) << np.uint64(56))[order]
