@@ -155,11 +155,6 @@ def toxicity(text: Column, model: Model) -> Column:
     return score(text)
 
 
-def held_out(doc_id: Column, parts: int) -> Column:
-    """Whether a document belongs to the fixed part of ``1 / parts`` that nothing learns from."""
-    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % parts == 0, F.lit(False))
-
-
 def fit(docs: DataFrame, labels: DataFrame) -> Model:
     """Train on at most ``SAMPLE_ROWS`` labelled texts of each class, chosen by a hash of
     their ids from ``labels`` (columns ``doc_id`` and ``toxic``)."""
@@ -180,7 +175,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     the documents."""
     docs = tables.texts(tables.read(spark, root, "documents"))
     labels = tables.read(spark, root, "labels").select("doc_id", "toxic")
-    model = fit(docs, labels.where(~held_out(F.col("doc_id"), 5)))
-    return docs.select("doc_id", held_out(F.col("doc_id"), 5).alias("held_out"),
+    model = fit(docs, labels.where(~tables.held_out(F.col("doc_id"), 5)))
+    return docs.select("doc_id", tables.held_out(F.col("doc_id"), 5).alias("held_out"),
                        toxicity(F.col("text"), model).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
