@@ -22,10 +22,10 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 _IN_WORD = np.ones(256, dtype=bool)
 _IN_WORD[list(BLANKS)] = False
-_IN_PLAIN_WORD = np.zeros(256, dtype=bool)
-_IN_PLAIN_WORD[128:] = True
+IN_PLAIN_WORD = np.zeros(256, dtype=bool)
+IN_PLAIN_WORD[128:] = True
 for _first, _last in ((48, 57), (65, 90), (97, 122)):
-    _IN_PLAIN_WORD[_first:_last + 1] = True
+    IN_PLAIN_WORD[_first:_last + 1] = True
 
 _powers: dict[str, np.ndarray] = {}
 
@@ -104,7 +104,7 @@ def range_hash(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
 def words(texts: Texts, plain: bool = False) -> Words:
     """The words of ``texts``.  With ``plain``, only letters and digits count, so
     punctuation parts words and never belongs to them."""
-    inside = (_IN_PLAIN_WORD if plain else _IN_WORD)[texts.data]
+    inside = (IN_PLAIN_WORD if plain else _IN_WORD)[texts.data]
     edge = np.zeros(len(inside) + 1, bool)
     edge[texts.offsets] = True
     before = np.concatenate(([False], inside))
