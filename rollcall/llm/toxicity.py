@@ -134,14 +134,13 @@ def train(texts: list[str], toxic: list[int], steps: int = 60, seed: int = 7) ->
 
 
 def scores(texts: pa.Array, model: Model) -> np.ndarray:
-    """The chance of being toxic of each text; a text without words has the constant's."""
+    """The chance of being toxic of each text; a text without words has none."""
     out = np.empty(len(texts))
     for part in words.slices(texts):
         found, who, bucket = subwords(part)
         n = len(found.start)
         value = np.bincount(who, model.margin[bucket], n) / np.maximum(np.bincount(who, None, n), 1)
         best = _passages(value, found.doc, len(part))
-        best[np.isinf(best)] = 0
         out[part.first:part.first + len(part)] = best + model.bias
     return 1 / (1 + np.exp(-np.clip(out, -500, 500)))
 
