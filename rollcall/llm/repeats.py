@@ -169,7 +169,7 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     again = last.withColumn("n", F.count("*").over(first)).where("n > 1").select(
         "text_key", "low", F.col("low").alias("high"))
     repeated = tables.stored(
-        alive.where("equal > 1").select("text_key", "low", "high").union(again).distinct()
+        alive.where("equal > 1").select("text_key", "low", "high").union(again)
         .groupBy("text_key").agg(_ranges()), "repeated")
     cut = _with_ranges(held, repeated).select("doc_id", "text", "ranges").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
