@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from rollcall.functions.clock import DAYS_SHORT, day_short, second_of_day
 from rollcall.functions.text import hhmm_text
 from rollcall.operators import timetable as tt
+from rollcall.workspace import run_folder
 
 #: School-day slot starts of the weekly grid, seconds after midnight (07:30 + k * 90 min).
 SLOT_STARTS = [27000 + 5400 * k for k in range(6)]
@@ -121,6 +122,10 @@ def global_row_number(df: DataFrame, order: list, out: str = "row_no") -> DataFr
     ordered = df.orderBy(*order)
     tagged = ordered.withColumn("_pid", F.spark_partition_id()) \
         .withColumn("_mid", F.monotonically_increasing_id())
+    # Written once: a second evaluation of the range sort could split the rows differently.
+    path = run_folder(df.sparkSession, "numbered")
+    tagged.write.parquet(path)
+    tagged = df.sparkSession.read.schema(tagged.schema).parquet(path)
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"),
                                         F.min("_mid").alias("_first"))
     counts = counts.withColumn("_offset", F.coalesce(

@@ -201,14 +201,14 @@ def history_upsert(spark: SparkSession, root: str, stamp: str = ARCHIVE_STAMP,
     archived ones.  Only dates that have current rows are rewritten (dynamic
     partition overwrite)."""
     att, hist = tables(spark, root, "attendance", "attendance_history")
+    from rollcall.operators.history import latest_per_key
+
     path = out or run_folder(spark, "history_upsert")
-    _write_history(hist, path)
+    _write_history(latest_per_key(hist).select(*schemas.HISTORY_COLUMNS), path)
     current = ch.to_history(latest_attendance(att).select(*schemas.ATTENDANCE_COLUMNS), stamp)
     dates = current.select("attendance_date").distinct()
     stored = spark.read.parquet(path)
     touched = stored.join(dates, "attendance_date", "left_semi")
-    from rollcall.operators.history import latest_per_key
-
     kept = latest_per_key(touched.select(*schemas.HISTORY_COLUMNS)) \
         .join(current.select(*ch.KEY), ch.KEY, "left_anti")
     new_version = kept.select(*schemas.HISTORY_COLUMNS).unionByName(current)
@@ -216,8 +216,7 @@ def history_upsert(spark: SparkSession, root: str, stamp: str = ARCHIVE_STAMP,
     new_version.write.mode("overwrite").parquet(staged)
     (spark.read.parquet(staged).repartition("attendance_date", "class_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("attendance_date").parquet(path))
-    result = spark.read.parquet(path).select(*schemas.HISTORY_COLUMNS)
-    return latest_per_key(result).select(*schemas.HISTORY_COLUMNS)
+    return spark.read.parquet(path).select(*schemas.HISTORY_COLUMNS)
 
 
 def reset_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -3,12 +3,12 @@
 A tuple line, after trimming spaces, tabs, CR and LF, starts with '(' and ends
 with '),' or ');'.  Fields are separated by commas outside single quotes; a
 quoted field loses its quotes and turns \\' into '; an unquoted NULL is NULL.
-Parsing is ``from_csv`` with ``'`` as the quote and ``\\`` as the escape.
+A quoted 'NULL' is that text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.tags import EDGE_WHITESPACE
@@ -16,9 +16,14 @@ from rollcall.functions.tags import EDGE_WHITESPACE
 FIELDS = ["student_id", "full_name", "rfid", "is_regular", "grade_section", "profile_image",
           "guardian_contact", "rfid_no"]
 QUOTED = r"'(?:[^'\\]|\\.)*'"
-CSV_OPTIONS = {"quote": "'", "escape": "\\", "nullValue": "NULL",
-               "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true",
-               "mode": "PERMISSIVE"}
+FIELD = rf"\s*({QUOTED}|[^,']*)\s*(?:,|$)"
+
+
+def _value(raw: Column) -> Column:
+    """A field's text: unquoted and unescaped, or NULL for an unquoted NULL."""
+    bare = F.trim(raw)
+    quoted = F.regexp_replace(F.regexp_replace(raw, "^'|'$", ""), r"\\(.)", "$1")
+    return F.when(raw.startswith("'"), quoted).when(bare != "NULL", bare)
 
 
 def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -34,9 +39,10 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     inner = F.expr("substring(_t, 2, char_length(_t) - 3)")
     tup = tup.withColumn("_inner", inner)
     n_fields = F.size(F.split(F.regexp_replace(F.col("_inner"), QUOTED, ""), ",", -1))
-    schema = ", ".join(f"{c} string" for c in FIELDS)
+    raw = F.regexp_extract_all(F.col("_inner"), F.lit(FIELD), F.lit(1))
     parsed = tup.withColumn("_n", n_fields).withColumn(
-        "_r", F.from_csv(F.col("_inner"), schema, CSV_OPTIONS))
+        "_raw", raw).withColumn("_r", F.struct(*[
+            _value(F.get("_raw", F.lit(k))).alias(c) for k, c in enumerate(FIELDS)]))
     flag = F.col("_r.is_regular")
     rfid_no = F.col("_r.rfid_no").try_cast("int")
     reason = (F.when(F.col("_n") != len(FIELDS), F.lit("field_count"))

@@ -20,8 +20,13 @@ MEMBERS = {"time_in": "timeIn", "status": "status", "time_out": "timeOut"}
 
 def parsed(snapshots: DataFrame) -> DataFrame:
     """Snapshots with ``_map``: the body as a map from key to raw value text
-    (NULL when the body is empty, invalid JSON or not an object)."""
-    return snapshots.withColumn("_map", F.from_json(F.col("body"), "map<string,string>"))
+    (NULL when the body is empty, invalid JSON or not an object).
+
+    The body is read as the only item of an array, because text after a lone object
+    would be ignored."""
+    items = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")),
+                        "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    return snapshots.withColumn("_map", F.when(F.size(items) == 1, items[0]))
 
 
 def _member_type(value: Column, member: str) -> Column:
