@@ -79,26 +79,41 @@ def _passages(value: np.ndarray, doc: np.ndarray, n: int) -> np.ndarray:
     return best
 
 
+def _vocabulary(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each word of the texts in order, its text's number and its own among the distinct
+    words; and for each n-gram of the distinct words, that number and its bucket."""
+    doc, hashes, spelled = [], [], {}
+    for part in words.slices(pa.array(texts, pa.string())):
+        found = words.words(part, plain=True)
+        doc.append(found.doc + part.first)
+        hashes.append(found.hash)
+        for key, at in zip(*np.unique(found.hash, return_index=True)):
+            if key not in spelled:
+                spelled[key] = part.data[found.start[at]:found.end[at]].tobytes()
+    distinct = sorted(spelled)
+    listed = pa.array([b" ".join(spelled[key] for key in distinct)], pa.binary())
+    _, who, bucket = subwords(next(words.slices(listed)))
+    return (np.concatenate(doc), np.searchsorted(np.array(distinct, np.uint64),
+                                                 np.concatenate(hashes)), who, bucket)
+
+
 def train(texts: list[str], toxic: list[int], steps: int = 60, seed: int = 7) -> Model:
     """Learn from labelled texts.  At first every passage bears its text's label; later only
     the worst passage of a toxic text does, and all passages of clean ones stay clean."""
     buckets = 1 << BUCKET_BITS
     if len(set(toxic)) < 2:
         return Model(np.zeros(buckets, np.float32), 4.0 if set(toxic) == {1} else -4.0)
-    part = next(words.slices(pa.array(texts, pa.string()), 1 << 40))
-    found, who, bucket = subwords(part)
-    _, first, word = np.unique(found.hash, return_index=True, return_inverse=True)
-    number = np.full(len(found.hash), -1)
-    number[first] = np.arange(len(first))
-    used = number[who] >= 0
-    who, bucket = number[who[used]], bucket[used]
-    grams = np.bincount(who, minlength=len(first))[:, None].astype(np.float32)
-    starts = words.bounds(found.doc, len(texts))
+    text_of, word, who, bucket = _vocabulary(texts)
+    n_words = int(word.max(initial=-1)) + 1
+    if not n_words:
+        return Model(np.zeros(buckets, np.float32), -4.0)
+    grams = np.bincount(who, minlength=n_words)[:, None].astype(np.float32)
+    starts = words.bounds(text_of, len(texts))
     passage = np.concatenate([np.arange(b - a) // PASSAGE for a, b in zip(starts, starts[1:])])
-    key = found.doc * (passage.max() + 2) + passage
+    key = text_of * (passage.max() + 2) + passage
     _, head, passage = np.unique(key, return_index=True, return_inverse=True)
     size = np.bincount(passage)[:, None].astype(np.float32)
-    doc = found.doc[head]
+    doc = text_of[head]
     label = np.asarray(toxic)[doc]
     change = np.flatnonzero(np.concatenate(([True], doc[1:] != doc[:-1])))
 
@@ -106,12 +121,14 @@ def train(texts: list[str], toxic: list[int], steps: int = 60, seed: int = 7) ->
     vectors = rng.normal(0, 0.1, (buckets, WIDTH)).astype(np.float32)
     softmax = rng.normal(0, 0.5, WIDTH + 1).astype(np.float32)
     softmax[-1] = 0
-    summed = lambda index, rows, n: np.stack(
-        [np.bincount(index, rows[:, k], n) for k in range(rows.shape[1])], 1).astype(np.float32)
+    # Sums of rows[chosen] for each index, a column at a time to hold little at once.
+    summed = lambda index, rows, chosen, n: np.stack(
+        [np.bincount(index, rows[chosen, k], n).astype(np.float32)
+         for k in range(rows.shape[1])], 1)
     state = [[np.zeros_like(x), np.zeros_like(x)] for x in (vectors, softmax)]
     for step in range(1, steps + 1):
-        of_word = summed(who, vectors[bucket], len(first)) / grams
-        of_passage = summed(passage, of_word[word], len(head)) / size
+        of_word = summed(who, vectors, bucket, n_words) / grams
+        of_passage = summed(passage, of_word, word, len(head)) / size
         margin = of_passage @ softmax[:-1] + softmax[-1]
         weight = np.ones(len(head), np.float32)
         if step > steps // 3:
@@ -122,8 +139,8 @@ def train(texts: list[str], toxic: list[int], steps: int = 60, seed: int = 7) ->
             weight[label == side] /= max(weight[label == side].sum(), 1)
         slope = weight * (1 / (1 + np.exp(-margin)) - label)
         back = slope[:, None] * softmax[:-1] / size
-        to_word = summed(word, back[passage], len(first)) / grams
-        steps_ = (summed(bucket, to_word[who], buckets),
+        to_word = summed(word, back, passage, n_words) / grams
+        steps_ = (summed(bucket, to_word, who, buckets),
                   np.append(slope @ of_passage, slope.sum()).astype(np.float32))
         for values, grad, (mean, square) in zip((vectors, softmax), steps_, state):
             mean += 0.1 * (grad - mean)
