@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from rollcall.llm import tables, words
 
 SIZES = (3, 4, 5)
-BUCKET_BITS = 18
+BUCKET_BITS = 20
 PASSAGE = 8
 WIDTH = 8
+LEAST_TEXTS = 5         # n-grams of fewer texts say nothing
 SAMPLE_ROWS = 1200      # labelled texts of each class to learn from
 SAMPLE_CHARS = 12_000   # longer texts are not sampled, so the sample's size is bounded
 
@@ -97,8 +98,28 @@ def _vocabulary(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
                                                  np.concatenate(hashes)), who, bucket)
 
 
-def train(texts: list[str], toxic: list[int], steps: int = 60, seed: int = 7) -> Model:
-    """Learn from labelled texts.  At first every passage bears its text's label; later only
+def train(texts: list[str], toxic: list[int]) -> Model:
+    """Learn from labelled texts.  Each fifth text of both classes is set aside and only tells
+    where toxic begins: at the odds with the fewest errors, each class weighing the same.
+    With under ten such texts in a class, all are learned from."""
+    label = np.asarray(toxic, int)
+    aside = np.where(label == 1, np.cumsum(label == 1), np.cumsum(label == 0)) % 5 == 0
+    if min(np.sum(aside & (label == side)) for side in (0, 1)) < 10:
+        return _learn(texts, toxic)
+    pick = lambda chosen: [texts[k] for k in np.flatnonzero(chosen)]
+    model = _learn(pick(~aside), label[~aside].tolist())
+    odds = np.clip(log_odds(pa.array(pick(aside), pa.string()), model), -500, 500)
+    order = np.argsort(odds)
+    odds, label = odds[order], label[aside][order]
+    missed, passed = np.cumsum(label)[:-1], np.cumsum(1 - label)[:-1]
+    errors = missed * np.sum(label == 0) + (np.sum(label == 0) - passed) * np.sum(label)
+    best = np.flatnonzero(errors == errors.min())
+    at = best[np.argmax(odds[best + 1] - odds[best])]
+    return Model(model.margin, model.bias - (odds[at] + odds[at + 1]) / 2)
+
+
+def _learn(texts: list[str], toxic: list[int], steps: int = 60, seed: int = 7) -> Model:
+    """Vectors and softmax from labelled texts.  At first every passage bears its text's label; later only
     the worst passage of a toxic text does, and all passages of clean ones stay clean."""
     buckets = 1 << BUCKET_BITS
     if len(set(toxic)) < 2:
@@ -108,6 +129,10 @@ def train(texts: list[str], toxic: list[int], steps: int = 60, seed: int = 7) ->
     if not n_words:
         return Model(np.zeros(buckets, np.float32), -4.0)
     grams = np.bincount(who, minlength=n_words)[:, None].astype(np.float32)
+    in_texts = np.bincount(np.unique(word * len(texts) + text_of) // len(texts), None, n_words)
+    common = np.bincount(bucket, in_texts[who], buckets) >= LEAST_TEXTS
+    who, bucket = who[common[bucket]], bucket[common[bucket]]
+    known, bucket = np.unique(bucket, return_inverse=True)
     starts = words.bounds(text_of, len(texts))
     passage = np.concatenate([np.arange(b - a) // PASSAGE for a, b in zip(starts, starts[1:])])
     key = text_of * (passage.max() + 2) + passage
@@ -118,7 +143,7 @@ def train(texts: list[str], toxic: list[int], steps: int = 60, seed: int = 7) ->
     change = np.flatnonzero(np.concatenate(([True], doc[1:] != doc[:-1])))
 
     rng = np.random.default_rng(seed)
-    vectors = rng.normal(0, 0.1, (buckets, WIDTH)).astype(np.float32)
+    vectors = rng.normal(0, 0.1, (len(known), WIDTH)).astype(np.float32)
     softmax = rng.normal(0, 0.5, WIDTH + 1).astype(np.float32)
     softmax[-1] = 0
     # Sums of rows[chosen] for each index, a column at a time to hold little at once.
@@ -140,18 +165,20 @@ def train(texts: list[str], toxic: list[int], steps: int = 60, seed: int = 7) ->
         slope = weight * (1 / (1 + np.exp(-margin)) - label)
         back = slope[:, None] * softmax[:-1] / size
         to_word = summed(word, back, passage, n_words) / grams
-        steps_ = (summed(bucket, to_word, who, buckets),
+        steps_ = (summed(bucket, to_word, who, len(known)),
                   np.append(slope @ of_passage, slope.sum()).astype(np.float32))
         for values, grad, (mean, square) in zip((vectors, softmax), steps_, state):
             mean += 0.1 * (grad - mean)
             square += 0.01 * (grad * grad - square)
             values -= 0.1 * (mean / (1 - 0.9 ** step)) / (
                 np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
-    return Model(vectors @ softmax[:-1], float(softmax[-1]))
+    margin = np.zeros(buckets, np.float32)
+    margin[known] = vectors @ softmax[:-1]
+    return Model(margin, float(softmax[-1]))
 
 
-def scores(texts: pa.Array, model: Model) -> np.ndarray:
-    """The chance of being toxic of each text; a text without words has none."""
+def log_odds(texts: pa.Array, model: Model) -> np.ndarray:
+    """The log odds of being toxic of each text; minus infinity for a text without words."""
     out = np.empty(len(texts))
     for part in words.slices(texts):
         found, who, bucket = subwords(part)
@@ -159,7 +186,12 @@ def scores(texts: pa.Array, model: Model) -> np.ndarray:
         value = np.bincount(who, model.margin[bucket], n) / np.maximum(np.bincount(who, None, n), 1)
         best = _passages(value, found.doc, len(part))
         out[part.first:part.first + len(part)] = best + model.bias
-    return 1 / (1 + np.exp(-np.clip(out, -500, 500)))
+    return out
+
+
+def scores(texts: pa.Array, model: Model) -> np.ndarray:
+    """The chance of being toxic of each text; a text without words has none."""
+    return 1 / (1 + np.exp(-np.clip(log_odds(texts, model), -500, 500)))
 
 
 def toxicity(text: Column, model: Model) -> Column:
