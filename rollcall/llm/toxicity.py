@@ -23,6 +23,7 @@ BUCKET_BITS = 20
 PASSAGE = 8
 WIDTH = 8
 LEAST_TEXTS = 5         # n-grams of fewer texts say nothing
+SLICE_BYTES = 1 << 20   # texts scored at once: each byte begins several n-grams
 SAMPLE_ROWS = 1200      # labelled texts of each class to learn from
 SAMPLE_CHARS = 12_000   # longer texts are not sampled, so the sample's size is bounded
 
@@ -180,7 +181,7 @@ def _learn(texts: list[str], toxic: list[int], steps: int = 60, seed: int = 7) -
 def log_odds(texts: pa.Array, model: Model) -> np.ndarray:
     """The log odds of being toxic of each text; minus infinity for a text without words."""
     out = np.empty(len(texts))
-    for part in words.slices(texts):
+    for part in words.slices(texts, SLICE_BYTES):
         found, who, bucket = subwords(part)
         n = len(found.start)
         value = np.bincount(who, model.margin[bucket], n) / np.maximum(np.bincount(who, None, n), 1)
