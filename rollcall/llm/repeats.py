@@ -131,8 +131,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _ranges() -> Column:
-    """All ranges of a text, of which there are at most as many as it has bytes."""
-    return F.collect_list(F.struct("low", "high")).alias("ranges")
+    """All ranges of a text, each once however many copies of the text have it."""
+    return F.collect_set(F.struct("low", "high")).alias("ranges")
 
 
 def _with_ranges(texts: DataFrame, ranges: DataFrame) -> DataFrame:

@@ -89,6 +89,18 @@ def test_repeats_match_brute_force(docs):
     assert Counter(map(tuple, repeats.without_repeats(docs).drop("kept").collect())) == want
 
 
+def test_copies_of_a_text_share_their_ranges(spark, monkeypatch):
+    kept, stored = {}, repeats.tables.stored
+    monkeypatch.setattr(repeats.tables, "stored",
+                        lambda df, job: kept.setdefault(job, stored(df, job)))
+    copies = spark.createDataFrame([(k, prose(300, 20)) for k in range(50)],
+                                   "doc_id long, text string")
+    got = repeats.without_repeats(copies).collect()
+    assert len(got) == 50 and all(r.n_removed == r.n_bytes for r in got)
+    ranges = [[tuple(x) for x in r.ranges] for r in kept["repeated"].collect()]
+    assert len(ranges) == 1 and len(ranges[0]) == len(set(ranges[0]))
+
+
 def test_packing_keeps_every_token_once(docs):
     from tokenizers import Tokenizer
 
