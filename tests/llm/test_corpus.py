@@ -237,6 +237,21 @@ def test_vectors_match_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i, _ in odd)
 
 
+def test_vectors_find_pairs_within_a_crowd(spark):
+    rng = np.random.default_rng(5)
+    x = np.sqrt(0.15 / 64) * rng.normal(size=(3000, 64)) + np.sqrt(0.85 / 64)
+    x[1500:] = x[:1500] + np.sqrt(0.08 / 64) * rng.normal(size=(1500, 64))
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.95
+    np.fill_diagonal(near, False)
+    got = {r.vec_id: r.n_links for r in vectors.near_duplicates(spark.createDataFrame(
+        [(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>"),
+        window=8).collect()}
+    want = near.sum(axis=1)
+    assert (want > 0).sum() > 1000
+    assert sum(got[k] for k in range(3000)) >= 0.99 * want.sum()
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert similar.similar_documents(none).count() == 0
