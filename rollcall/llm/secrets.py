@@ -59,9 +59,14 @@ def assignments(text: str) -> list[Assignment]:
     """The ``name = value`` pairs of a text in order, with the value's range."""
     found = []
     for at in _OPERATOR.finditer(text):
-        before = text[max(0, at.start() - 120):at.start()]
-        name = _TYPED.search(before) if at[0] == "=" else None
-        name = name or _NAME.search(before)
+        end = at.start()
+        while end and text[end - 1] in " \t":       # names in aligned columns
+            end -= 1
+        before = text[max(0, end - 120):end]
+        name = _NAME.search(before)
+        typed = _TYPED.search(before) if at[0] == "=" else None
+        if typed and not (name and sensitivity(name[1]) > sensitivity(typed[1])):
+            name = typed
         if not name:
             continue
         start = at.end()

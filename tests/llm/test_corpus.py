@@ -195,6 +195,16 @@ def test_secrets_follow_constants_and_ignore_stand_ins(spark):
     assert len(clean) == len(cases) + 1 and not any(x and (key in x or "AKIA" in x) for x in clean)
 
 
+def test_secrets_in_aligned_columns():
+    value = "Wp3x9Lm2Vb8n"
+    for line in ("aws_secret_access_key      = {}", "private_key\t\t\t\t\t: {}",
+                 "db_pwd          = '{}'", '"credentials"        : "{}"',
+                 'private_key: str        = "{}"', "aws: private_key  = {}",
+                 "private_key" + " " * 200 + "= {}"):
+        text = "region      = north\n" + line.format(value) + "\n"
+        assert [text[x["start"]:x["end"]] for x in secrets.scan(text)] == [value], line
+
+
 def test_toxicity_knows_unseen_misspellings():
     rng = random.Random(3)
     def text(k: int, bad: str | None) -> str:
