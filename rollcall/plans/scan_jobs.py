@@ -1,4 +1,4 @@
-"""Jobs over the raw reader log: cleaning, debounce, toggle and reader analytics."""
+"""Jobs over the raw reader log: debounce, toggle and reader analytics."""
 
 from __future__ import annotations
 
@@ -7,15 +7,6 @@ from pyspark.sql import functions as F
 
 from rollcall.operators import presence, readers
 from rollcall.plans.common import table, tables
-from rollcall.sources import scanlog
-
-
-def scan_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Clean the reader log, quarantine malformed tags and write clean scans by date.
-
-    Returns the clean rows, one per scan_id."""
-    clean, _ = scanlog.ingest(spark, table(spark, root, "scans"), out)
-    return clean
 
 
 def scan_debounce(spark: SparkSession, root: str, seconds: int = presence.DEBOUNCE_SECONDS
