@@ -47,6 +47,12 @@ def at_second(date: Column, seconds: Column) -> Column:
     return F.timestamp_add("SECOND", seconds, date.cast("timestamp_ntz"))
 
 
+def day_clock(seconds: Column) -> Column:
+    """``07:30:00`` style for seconds after midnight."""
+    parts = [F.floor(seconds / 3600), F.floor(seconds / 60) % 60, seconds % 60]
+    return F.concat_ws(":", *[F.lpad(p.cast("string"), 2, "0") for p in parts])
+
+
 def plus_seconds(ts: Column, seconds: int) -> Column:
     return F.timestamp_add("SECOND", F.lit(seconds), ts)
 

@@ -58,3 +58,42 @@ def arrival_lateness(scans: DataFrame, block: int = ID_BLOCK) -> DataFrame:
     prior = F.greatest(F.col("_prior"), F.col("_carry"))
     return s.withColumn("lateness_s", F.timestamp_diff("SECOND", F.col("ts"), prior)) \
         .drop("_blk", "_prior", "_carry")
+
+
+def joint_taps(accepted: DataFrame, seconds: int = 5, bucket_seconds: int = 3600) -> DataFrame:
+    """Accepted scans of two cards that directly follow each other on a reader, less than
+    ``seconds`` apart: ``first_uid, uid, ts`` (of the later one).
+
+    Readers are cut into time buckets.  Each bucket also gets the scans of the last ``seconds``
+    before it, among which the one before its first scan must be if it counts."""
+    at = epoch_micros(F.col("ts"))
+    own = F.floor(at / (bucket_seconds * 1_000_000))
+    following = F.floor((at + seconds * 1_000_000) / (bucket_seconds * 1_000_000))
+    s = accepted.select("reader_id", "uid", "ts", "scan_id", at.alias("at"), own.alias("own"),
+                        F.explode(F.array_distinct(F.array(own, following))).alias("bucket"))
+    order = Window.partitionBy("reader_id", "bucket").orderBy("at", "scan_id")
+    s = s.withColumn("first_uid", F.lag("uid").over(order)).withColumn(
+        "gap", F.col("at") - F.lag("at").over(order))
+    return s.where((F.col("own") == F.col("bucket")) & (F.col("first_uid") != F.col("uid"))
+                   & (F.col("gap") < seconds * 1_000_000)).select("first_uid", "uid", "ts")
+
+
+def tap_pairs(accepted: DataFrame, owners: DataFrame, least_dates: int = 3) -> DataFrame:
+    """Pairs of students with joint taps on at least ``least_dates`` dates: ``student_a`` (the
+    smaller id), ``student_b``, ``n_dates``, ``n_taps`` and ``n_shared_dates``, on which both
+    used a reader at all.  ``owners`` gives the ``student_id`` of each ``uid``."""
+    first = owners.select(F.col("uid").alias("first_uid"), F.col("student_id").alias("first_id"))
+    taps = joint_taps(accepted).join(owners, "uid").join(first, "first_uid")
+    pair = [F.least("first_id", "student_id").alias("student_a"),
+            F.greatest("first_id", "student_id").alias("student_b")]
+    pairs = taps.groupBy(*pair, F.to_date("ts").alias("date")).agg(F.count(F.lit(1)).alias("n")) \
+        .groupBy("student_a", "student_b").agg(F.count(F.lit(1)).alias("n_dates"),
+                                               F.sum("n").alias("n_taps")) \
+        .where(F.col("n_dates") >= least_dates)
+    days = accepted.select("uid", F.to_date("ts").alias("date")).distinct().join(owners, "uid")
+    a = days.select(F.col("student_id").alias("student_a"), "date").distinct()
+    b = days.select(F.col("student_id").alias("student_b"), "date").distinct()
+    shared = pairs.select("student_a", "student_b").join(a, "student_a") \
+        .join(b, ["student_b", "date"]).groupBy("student_a", "student_b").agg(
+        F.count(F.lit(1)).alias("n_shared_dates"))
+    return pairs.join(shared, ["student_a", "student_b"])

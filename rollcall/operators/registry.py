@@ -11,9 +11,10 @@ label propagation.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.functions.tags import clean_uid, is_well_formed
 from rollcall.functions.text import derive_username
 
 
@@ -121,3 +122,45 @@ def register_students(students: DataFrame, requests: DataFrame) -> DataFrame:
     taken = F.col("_ex_tag") | F.coalesce(F.col("_acc_tag") < F.col("line_id"), F.lit(False))
     reason = F.when(dup_id, F.lit("duplicate_id")).when(taken, F.lit("tag_taken"))
     return r.withColumn("reject_reason", reason).drop("_ex_id", "_ex_tag", "_acc_id", "_acc_tag")
+
+
+def _plain_tag(tag: Column) -> Column:
+    """A tag as readers print it: no outer white space, ASCII letters in upper case."""
+    lower = "abcdefghijklmnopqrstuvwxyz"
+    return F.translate(clean_uid(tag), lower, lower.upper())
+
+
+def tag_repairs(students: DataFrame, scans: DataFrame) -> DataFrame:
+    """Cards that no reader line can match as stored, but would in the form that readers print.
+
+    ``n_gained`` counts the clean ``scans`` of that form; ``conflict`` tells that another
+    student's card has the same one."""
+    forms = students.select("student_id", F.col("rfid").alias("stored"),
+                            _plain_tag(F.col("rfid")).alias("proposed"))
+    broken = forms.where(~is_well_formed(F.col("stored")) & is_well_formed(F.col("proposed")))
+    wanted = broken.select(F.col("proposed").alias("uid")).distinct()
+    holders = forms.join(wanted, forms["proposed"] == wanted["uid"], "left_semi").groupBy(
+        "proposed").agg(F.count_distinct("student_id").alias("holders"))
+    seen = scans.join(wanted, "uid", "left_semi").groupBy(F.col("uid").alias("proposed")).agg(
+        F.count(F.lit(1)).alias("n"))
+    return broken.join(holders, "proposed").join(seen, "proposed", "left").select(
+        "student_id", F.lit("rfid").alias("field"), "stored", "proposed",
+        F.coalesce("n", F.lit(0)).alias("n_gained"), (F.col("holders") > 1).alias("conflict"))
+
+
+def section_repairs(students: DataFrame, classes: DataFrame) -> DataFrame:
+    """Sections that no class has as stored, but would but for case and outer white space.
+
+    Where the classes write the section in several ways, none is proposed and ``conflict`` is
+    true.  ``n_gained`` counts the classes that the student would then share."""
+    plain = lambda c: F.lower(clean_uid(F.col(c)))
+    known = classes.groupBy("grade_section").agg(F.count(F.lit(1)).alias("n"))
+    forms = known.groupBy(plain("grade_section").alias("form")).agg(
+        F.min("grade_section").alias("text"), F.count(F.lit(1)).alias("ways"),
+        F.sum("n").alias("n"))
+    unknown = students.where("grade_section is not null").join(known, "grade_section", "left_anti")
+    clear = F.col("ways") == 1
+    return unknown.withColumn("form", plain("grade_section")).join(forms, "form").select(
+        "student_id", F.lit("grade_section").alias("field"),
+        F.col("grade_section").alias("stored"), F.when(clear, F.col("text")).alias("proposed"),
+        F.when(clear, F.col("n")).otherwise(0).alias("n_gained"), (~clear).alias("conflict"))

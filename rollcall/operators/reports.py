@@ -47,6 +47,19 @@ def week_schedule(catalog: DataFrame) -> DataFrame:
         "course_name", "grade_section", "start_time", "end_time")
 
 
+#: Columns of a teacher's schedule file, in order; the one for a single day leaves out the day.
+SCHEDULE_COLUMNS = ["course_name", "course_code", "grade_section", "day", "start_time", "end_time"]
+
+
+def read_schedule(rows: DataFrame, report: str) -> DataFrame:
+    """Rows read from schedule files, numbered per teacher in the order they stand there."""
+    order = Window.partitionBy("teacher_username").orderBy("line")
+    day = F.col("day") if "day" in rows.columns else F.lit(None).cast("string")
+    return (rows.withColumn("line", F.monotonically_increasing_id()).withColumn("day", day)
+            .select(F.lit(report).alias("report"), "teacher_username",
+                    F.row_number().over(order).alias("position"), *SCHEDULE_COLUMNS))
+
+
 CELL = T.ArrayType(T.StructType([
     T.StructField("teacher_username", T.StringType()),
     T.StructField("course_name", T.StringType()),

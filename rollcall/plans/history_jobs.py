@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollcall.operators import history as h
 from rollcall.operators import ledger as lg
 from rollcall.plans.common import table, tables
-from rollcall.sources.exports import export_by_folder
+from rollcall.sources import exports
 
 YEAR, MONTH = 2026, 1
 
@@ -61,10 +61,10 @@ def month_grid(spark: SparkSession, root: str, year: int | None = YEAR,
 def monthly_sheet_export(spark: SparkSession, root: str, out: str | None = None,
                          year: int | None = YEAR, month: int = MONTH) -> DataFrame:
     """Write the monthly sheet as CSV with a header, one folder per class, rows
-    in ``row_no`` order; returns the sheet rows."""
+    in ``row_no`` order; returns the rows read back."""
     sheet = month_sheet(spark, root, year, month)
-    export_by_folder(spark, sheet, "class_id", ["row_no"], out, job="monthly_sheet")
-    return sheet
+    path = exports.export_by_folder(spark, sheet, "class_id", ["row_no"], out, job="monthly_sheet")
+    return exports.read_export(spark, path, sheet.schema, "class_id").select(sheet.columns)
 
 
 def absence_streaks(spark: SparkSession, root: str, min_length: int = 3) -> DataFrame:

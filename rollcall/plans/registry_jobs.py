@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions import text
+from rollcall.operators import presence
 from rollcall.operators import registry as rg
 from rollcall.operators import timetable as tt
 from rollcall.plans.common import table, tables
@@ -25,6 +26,14 @@ def roster_import(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return spark.read.parquet(f"{path}/students")
 
 
+def registry_repairs(spark: SparkSession, root: str) -> DataFrame:
+    """Students whose card or section matches nothing only because of case or outer white space,
+    with the value that would match and what it gains."""
+    students, classes, scans = tables(spark, root, "students", "classes", "scans")
+    return rg.tag_repairs(students, presence.distinct_scans(scans)).unionByName(
+        rg.section_repairs(students, classes))
+
+
 def student_registration(spark: SparkSession, root: str, date: str = ENROLL_DATE,
                          out: str | None = None) -> DataFrame:
     """Register parsed roster students: refuse repeated ids and taken tags, clear

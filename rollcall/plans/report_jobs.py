@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rollcall import schemas
 from rollcall.functions import clock, tags, text
 from rollcall.operators import reports as rp
 from rollcall.plans.common import CURRENT_DATE, table, tables
-from rollcall.sources.exports import export_by_folder
+from rollcall.sources import exports
+from rollcall.workspace import run_folder
 
 LIVE_INSTANT = "2026-02-13 10:00:00"
 
@@ -45,11 +49,9 @@ def _roster(spark: SparkSession, root: str, date: str) -> DataFrame:
 def class_roster(spark: SparkSession, root: str, date: str = CURRENT_DATE) -> DataFrame:
     """Every enrolled student of every class meeting on ``date``; no record is absent."""
     r = _roster(spark, root, date)
-    missing = F.col("status").isNull()
     return r.select(
         "class_id", "attendance_date", "student_id", "full_name", "grade_section",
-        F.coalesce("status", F.lit("absent")).alias("status"),
-        *[F.when(~missing, F.col(c)).alias(c) for c in ("time_in", "time_out", "remark")])
+        F.coalesce("status", F.lit("absent")).alias("status"), "time_in", "time_out", "remark")
 
 
 def ordered_roster(spark: SparkSession, root: str, date: str = CURRENT_DATE) -> DataFrame:
@@ -61,10 +63,42 @@ def ordered_roster(spark: SparkSession, root: str, date: str = CURRENT_DATE) ->
 
 def report_export(spark: SparkSession, root: str, out: str | None = None,
                   date: str = CURRENT_DATE) -> DataFrame:
-    """Write each class's export roster as its own CSV folder, in row order."""
+    """Write each class's export roster as its own CSV folder, in row order; returns the rows
+    read back."""
     r = ordered_roster(spark, root, date)
-    export_by_folder(spark, r, "class_id", ["row_no"], out, job="roster_export")
-    return r
+    path = exports.export_by_folder(spark, r, "class_id", ["row_no"], out, job="roster_export")
+    return exports.read_export(spark, path, r.schema, "class_id").select(r.columns)
+
+
+def schedule_export(spark: SparkSession, root: str, out: str | None = None,
+                    date: str = CURRENT_DATE) -> DataFrame:
+    """Write each teacher's schedule of the day and of the week as files of their own; returns
+    the rows read back, numbered as they stand in the files."""
+    folder = out or run_folder(spark, "schedules")
+    catalog = class_catalog(spark, root)
+    reports = []
+    for name, rows in (("day", rp.day_schedule(catalog, date)), ("week", rp.week_schedule(catalog))):
+        rows = rows.drop("course_code").join(catalog.select("class_id", "course_code"), "class_id")
+        for c in ("start_time", "end_time"):
+            rows = rows.withColumn(c, clock.day_clock(F.col(c)))
+        columns = [c for c in rp.SCHEDULE_COLUMNS if c != "day" or name == "week"]
+        path = exports.export_by_folder(spark, rows, "teacher_username", ["position"],
+                                        f"{folder}/{name}", columns=columns, display=True)
+        reports.append(rp.read_schedule(exports.read_export(
+            spark, path, rows.select(*columns, "teacher_username").schema, "teacher_username"),
+            name))
+    return reports[0].unionByName(reports[1])
+
+
+def export_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the seven school tables under display headers, each to a folder of its own; returns
+    a manifest of what the files hold."""
+    folder = out or run_folder(spark, "tables")
+    parts = []
+    for name, schema in schemas.SCHOOL_TABLES.items():
+        exports.export_table(table(spark, root, name), f"{folder}/{name}")
+        parts.append(exports.manifest(spark, f"{folder}/{name}", name, schema))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def live_roster(spark: SparkSession, root: str, instant: str = LIVE_INSTANT) -> DataFrame:

@@ -89,13 +89,23 @@ def reader_activity_sessions(spark: SparkSession, root: str, gap_seconds: int =
     return readers.activity_sessions(s, gap_seconds)
 
 
+def _owners(students: DataFrame) -> DataFrame:
+    """The student of each card, the smallest id if several hold it."""
+    return students.groupBy(F.col("rfid").alias("uid")).agg(F.min("student_id").alias("student_id"))
+
+
+def proxy_tap_pairs(spark: SparkSession, root: str, least_dates: int = 3) -> DataFrame:
+    """Pairs of students whose cards are tapped right after each other on several days, as when
+    one taps in for the other."""
+    scans, students = tables(spark, root, "scans", "students")
+    return readers.tap_pairs(presence.debounce(scans).checkpoint(), _owners(students), least_dates)
+
+
 def resolve_tags(spark: SparkSession, root: str) -> DataFrame:
     """Each clean scan's student (smallest student_id holding the tag), or unknown."""
     scans, students = tables(spark, root, "scans", "students")
     s = presence.distinct_scans(scans)
-    owners = students.groupBy(F.col("rfid").alias("uid")).agg(F.min("student_id").alias("student_id"))
+    owners = _owners(students)
     j = s.join(owners, "uid", "left")
     return j.select("scan_id", "uid", "student_id",
                     F.when(F.col("student_id").isNull(), F.lit("unknown_tag")).alias("reject_reason"))
-
-
