@@ -27,12 +27,11 @@ def _card_changes(trans: DataFrame, students: DataFrame, enrolled: DataFrame,
                         status.alias("status"))
 
 
-def _placed(sent: DataFrame, reason, enrolled: DataFrame, segments: DataFrame, start: str,
-            end: str) -> DataFrame:
-    """What teachers sent, with the class chosen at ``received_at`` and the reason why it can't
-    apply: the one given, no class in session, or no row of that student."""
-    usable = sent.withColumn("reason", reason)
-    placed = tt.chosen_class_at(usable, segments, "received_at").withColumn(
+def _placed(sent: DataFrame, enrolled: DataFrame, segments: DataFrame, start: str, end: str
+            ) -> DataFrame:
+    """What teachers sent, with the class chosen at ``received_at`` and why it can't apply: the
+    ``reason`` already found, no class in session, or no row of that student."""
+    placed = tt.chosen_class_at(sent, segments, "received_at").withColumn(
         "attendance_date", F.to_date("received_at"))
     rows = enrolled.select("student_id", "class_id", F.lit(True).alias("has_row"))
     in_span = F.col("attendance_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
@@ -53,13 +52,13 @@ def rebuild_attendance(trans: DataFrame, students: DataFrame, classes: DataFrame
     An Out only fills an empty ``time_out``."""
     enrolled, segments = tt.scheduled_enrollments(student_classes, classes), \
         tt.chosen_segments(classes)
-    checked = validate_events(events)
-    events = _placed(checked.drop("reject_reason"), checked["reject_reason"], enrolled, segments,
-                     start, end)
+    events = _placed(validate_events(events).withColumnRenamed("reject_reason", "reason"),
+                     enrolled, segments, start, end)
     blank = F.coalesce(F.regexp_replace("remark", r"^\s+|\s+$", ""), F.lit("")) == ""
     nobody = F.coalesce("student_id", F.lit("")) == ""
-    remarks = _placed(remarks, F.when(blank, "blank").when(nobody, "missing_student"), enrolled,
-                      segments, start, end)
+    remarks = _placed(remarks.withColumn("reason", F.when(blank, "blank")
+                                         .when(nobody, "missing_student")),
+                      enrolled, segments, start, end)
 
     def place(kind: int):
         return F.struct(F.col("received_at").alias("at"), F.lit(kind).alias("kind"),
