@@ -272,8 +272,8 @@ def apply_snapshot_entries(attendance: DataFrame, placed: DataFrame, grace: int
 
     In: time_in = timeIn parsed (NULL when not a real time), late or present
     (present when NULL), updated_at = written_at; the latest snapshot wins.
-    Out: time_out = timeOut parsed where time_out is empty; the first Out that
-    gives a time fills it; updated_at = written_at of the Outs applied until then.
+    Out: time_out = timeOut parsed where time_out is empty, updated_at = written_at;
+    the first Out with a real time fills it, all others change nothing.
     """
     order = F.struct("written_at", "snapshot_id")
     p = placed.withColumn("_tin", parse_local_time(F.trim("time_in"))) \
@@ -282,13 +282,11 @@ def apply_snapshot_entries(attendance: DataFrame, placed: DataFrame, grace: int
         F.max_by(F.struct("_tin", "written_at", "start_time", "attendance_date"), order)
         .alias("_in"))
     open_rows = attendance.filter(F.col("time_out").isNull()).select("attendance_id")
-    outs = p.filter(F.col("status") == "Out").join(open_rows, "attendance_id", "left_semi")
-    filled = outs.filter(F.col("_tout").isNotNull()).groupBy("attendance_id").agg(
-        F.min_by(F.struct("_tout", "written_at", "snapshot_id"), order).alias("_fill"))
-    outs = outs.join(filled, "attendance_id", "left").filter(
-        F.col("_fill").isNull() | (order <= F.struct("_fill.written_at", "_fill.snapshot_id")))
-    outs = outs.groupBy("attendance_id").agg(F.max("written_at").alias("_out_at"),
-                                             F.first("_fill._tout", ignorenulls=True).alias("_out"))
+    outs = (p.filter((F.col("status") == "Out") & F.col("_tout").isNotNull())
+            .join(open_rows, "attendance_id", "left_semi").groupBy("attendance_id")
+            .agg(F.min_by(F.struct("_tout", "written_at"), order).alias("_fill"))
+            .select("attendance_id", F.col("_fill._tout").alias("_out"),
+                    F.col("_fill.written_at").alias("_out_at")))
     ch = ins.join(outs, "attendance_id", "full")
     tin = F.col("_in._tin")
     status = F.when(tin.isNull(), F.lit("present")).otherwise(

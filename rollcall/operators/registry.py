@@ -3,19 +3,17 @@
 Requests are processed in request order: the first request for a key wins and
 later ones are duplicates.  "First" is a per-key ``min`` aggregate joined back,
 so no key's requests are ever sorted in one task.  Student registration, where
-a refused request can free its id for a later one, runs the ordered check per
-conflict group (requests linked by a shared id or tag), found by iterative
-label propagation.
+a refused request can free its id for a later one, accepts requests in rounds.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.tags import clean_uid, is_well_formed
 from rollcall.functions.text import derive_username
+from rollcall.workspace import checkpoint_root
 
 
 def first_per_key(requests: DataFrame, key: str, order: str, eligible) -> DataFrame:
@@ -71,35 +69,26 @@ def enroll_listed(requests: DataFrame, date: str) -> DataFrame:
         F.lit(date).cast("date").alias("enrollment_date"))
 
 
-def conflict_groups(requests: DataFrame, id_col: str, tag_col: str, order: str) -> DataFrame:
-    """Adds ``_group``: requests linked through a shared ``id_col`` or ``tag_col``
-    value share a group (connected components by min-label propagation,
-    repeated until no label changes)."""
-    g = requests.withColumn("_group", F.col(order))
-    while True:
-        by_id = g.groupBy(id_col).agg(F.min("_group").alias("_gi"))
-        by_tag = g.groupBy(tag_col).agg(F.min("_group").alias("_gt"))
-        nxt = (g.join(by_id, id_col, "left").join(by_tag, tag_col, "left")
-               .withColumn("_new", F.least("_group", "_gi", "_gt")))
-        nxt = nxt.checkpoint()
-        changed = nxt.filter(F.col("_new") != F.col("_group")).limit(1).count()
-        g = nxt.withColumn("_group", F.col("_new")).drop("_gi", "_gt", "_new")
-        if changed == 0:
-            return g
-
-
-def _greedy(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Ordered check inside one conflict group: accept when neither the id nor
-    the tag was taken by an earlier accepted request."""
-    pdf = pdf.sort_values("line_id")
-    ids, tags, acc = set(), set(), []
-    for sid, tag in zip(pdf["student_id"], pdf["rfid"]):
-        ok = sid not in ids and tag not in tags
-        if ok:
-            ids.add(sid)
-            tags.add(tag)
-        acc.append(ok)
-    return pd.DataFrame({"line_id": pdf["line_id"].values, "_accepted": acc})
+def accepted_in_order(requests: DataFrame) -> DataFrame:
+    """The requests (``line_id, student_id, rfid``) whose id and tag no earlier accepted one has.
+
+    Each round accepts every request that is the first of those left for both its id and its
+    tag, and drops all others with one of these ids or tags.  NULL equals nothing."""
+    checkpoint_root(requests.sparkSession)
+    left = requests.select("line_id", "student_id", "rfid").checkpoint()
+    accepted = left.limit(0)
+    while not left.isEmpty():
+        first = left
+        for key in ("student_id", "rfid"):
+            least = left.groupBy(key).agg(F.min("line_id").alias("least"))
+            first = first.join(least, key, "left").where("least is null or least = line_id") \
+                .drop("least")
+        first = first.select(left.columns).checkpoint()
+        accepted = accepted.unionByName(first)
+        left = (left.join(first, "line_id", "left_anti")
+                .join(first.select("student_id"), "student_id", "left_anti")
+                .join(first.select("rfid"), "rfid", "left_anti").checkpoint())
+    return accepted
 
 
 def register_students(students: DataFrame, requests: DataFrame) -> DataFrame:
@@ -111,10 +100,7 @@ def register_students(students: DataFrame, requests: DataFrame) -> DataFrame:
     r = (requests.join(ex_id, "student_id", "left").join(ex_tag, "rfid", "left")
          .fillna(False, ["_ex_id", "_ex_tag"]))
     cand = r.filter(~F.col("_ex_id") & ~F.col("_ex_tag")).select("line_id", "student_id", "rfid")
-    grouped = conflict_groups(cand, "student_id", "rfid", "line_id")
-    accepted = grouped.groupBy("_group").applyInPandas(
-        _greedy, "line_id long, _accepted boolean").filter("_accepted")
-    acc = accepted.join(cand, "line_id")
+    acc = accepted_in_order(cand)
     first_id = acc.groupBy("student_id").agg(F.min("line_id").alias("_acc_id"))
     first_tag = acc.groupBy("rfid").agg(F.min("line_id").alias("_acc_tag"))
     r = r.join(first_id, "student_id", "left").join(first_tag, "rfid", "left")

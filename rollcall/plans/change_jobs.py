@@ -8,6 +8,8 @@ its own folder under the shared checkpoint folder (``rollcall.workspace``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +18,12 @@ from rollcall.functions.clock import day_short
 from rollcall.operators import changes as ch
 from rollcall.operators import presence
 from rollcall.operators import timetable as tt
+from rollcall.operators.history import latest_per_key
 from rollcall.operators.ledger import GRACE_SECONDS, span_dates
 from rollcall.operators.reports import latest_attendance
 from rollcall.plans.common import table, tables
 from rollcall.sources import snapshots as snap
+from rollcall.streaming.dated_store import DatedStore
 from rollcall.workspace import run_folder
 
 ARCHIVE_STAMP = "2026-02-14 00:00:00"
@@ -115,108 +119,96 @@ def prefill_absent(spark: SparkSession, root: str, start: str = "2026-01-05",
     return new.select(*ch.KEY, F.lit("absent").alias("status"), F.lit("system").alias("recorded_by"))
 
 
-def _write_history(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    (df.repartition("attendance_date", "class_id").write.mode(mode)
-     .partitionBy("attendance_date").parquet(path))
+def archive_into(store: DatedStore, history: DataFrame, attendance: DataFrame, stamp: str) -> None:
+    """Adds current rows to the log ``archived`` of ``store``, by date, stamped ``archived_at``.
+    Rows that ``history`` or the log already holds with this stamp are not added again."""
+    held = store.read_log("archived", schemas.ATTENDANCE_HISTORY, store.dates("archived"))
+    stamped = F.col("archived_at") == F.lit(stamp).cast("timestamp_ntz")
+    new = ch.archive_rows(history.unionByName(held).where(stamped), attendance, stamp)
+    store.write("archived", new.select(*schemas.HISTORY_COLUMNS), "attendance_date")
 
 
-def archive_into(spark: SparkSession, history_path: str, attendance: DataFrame,
-                 stamp: str) -> int:
-    """Append current rows to the date-partitioned history at ``history_path``;
-    rows already archived with ``stamp`` are not added again.  Returns the
-    number of rows appended."""
-    hist = spark.read.parquet(history_path)
-    new = ch.archive_rows(hist, attendance, stamp)
-    staged = f"{history_path}.__staged"
-    new.write.mode("overwrite").parquet(staged)
-    staged_df = spark.read.parquet(staged)
-    n = staged_df.count()
-    if n:
-        _write_history(staged_df.select(*schemas.HISTORY_COLUMNS), history_path, "append")
-    return n
+def archived(store: DatedStore, history: DataFrame) -> DataFrame:
+    """The stored history together with what was archived since."""
+    return history.unionByName(
+        store.read_log("archived", schemas.ATTENDANCE_HISTORY, store.dates("archived")))
 
 
 def attendance_archive(spark: SparkSession, root: str, stamp: str = ARCHIVE_STAMP,
                        out: str | None = None) -> DataFrame:
-    """Every history row plus every current row once, stamped ``archived_at``;
-    the history is stored partitioned by date and re-archiving is a no-op."""
+    """Every history row plus every current row once, stamped ``archived_at``.  Only the current
+    rows are written; archiving them again adds nothing."""
     att, hist = tables(spark, root, "attendance", "attendance_history")
-    path = out or run_folder(spark, "archive")
-    hpath = f"{path}/history"
-    _write_history(hist, hpath)
-    archive_into(spark, hpath, att, stamp)
-    return spark.read.parquet(hpath).select(*schemas.HISTORY_COLUMNS)
-
-
-def rollover(spark: SparkSession, store: str, classes: DataFrame, student_classes: DataFrame,
-             date: str, stamp: str) -> DataFrame:
-    """Nightly rollover over a store with ``history/`` (partitioned by date) and
-    ``current/v=<date>/`` table versions.
-
-    Archives the latest current version, then writes the new day's current
-    table of absent rows.  When ``current/v=<date>`` exists the run already
-    happened and nothing changes.  Returns the current table of ``date``.
-    """
-    target = f"{store}/current/v={date}"
-    if not _exists(spark, target):
-        versions = spark.read.parquet(f"{store}/current")
-        latest = versions.agg(F.max("v")).scalar()
-        cur = versions.filter(F.col("v") == latest).drop("v")
-        archive_into(spark, f"{store}/history", cur, stamp)
-        enr = tt.scheduled_enrollments(student_classes, classes)
-        day = day_short(F.lit(date).cast("date"))
-        pairs = enr.filter(F.col("day") == day).select(
-            "student_id", "class_id", F.lit(date).cast("date").alias("attendance_date"))
-        rows = ch.with_new_ids(ch.absent_rows(pairs), cur) \
-            .withColumn("updated_at", F.lit(None).cast("timestamp_ntz"))
-        rows.select(*schemas.ATTENDANCE_COLUMNS).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS"))
+    folder = out or run_folder(spark, "archive")
+    store = DatedStore(spark, folder)
+    archive_into(store, hist, att, stamp)
+    store.commit()
+    return archived(DatedStore(spark, folder), hist)
+
+
+def rollover(store: DatedStore, attendance: DataFrame, history: DataFrame, classes: DataFrame,
+             student_classes: DataFrame, date: str, stamp: str) -> None:
+    """Nightly rollover: archives the current table and replaces it by absent rows for ``date``.
+
+    The current table is the last one in ``store`` from before ``date``, or ``attendance`` if
+    there is none.  Both changes count together or, if the run is interrupted, not at all; a
+    date whose table exists is left as it is."""
+    day = dt.date.fromisoformat(date)
+    if day in store.dates("current"):
+        return
+    before = [d for d in store.dates("current") if d < day][-1:]
+    if before:
+        attendance = store.read("current", schemas.ATTENDANCE, before)
+    archive_into(store, history, attendance, stamp)
+    pairs = tt.scheduled_enrollments(student_classes, classes).filter(
+        F.col("day") == day_short(F.lit(day))).select(
+        "student_id", "class_id", F.lit(day).alias("attendance_date"))
+    rows = ch.with_new_ids(ch.absent_rows(pairs), attendance).withColumn(
+        "updated_at", F.lit(None).cast("timestamp_ntz"))
+    store.write("current", rows.select(*schemas.ATTENDANCE_COLUMNS), "attendance_date", [day])
+    store.commit()
 
 
 def daily_rollover(spark: SparkSession, root: str, date: str = NEXT_DATE,
-                   stamp: str = ARCHIVE_STAMP, store: str | None = None) -> DataFrame:
+                   stamp: str = ARCHIVE_STAMP, out: str | None = None) -> DataFrame:
     """Archive the current table, empty it and prefill the new day; a second run
     for the same date changes nothing."""
     att, hist, sc, classes = tables(spark, root, "attendance", "attendance_history",
                                     "student_classes", "classes")
-    store = store or run_folder(spark, "rollover")
-    if not _exists(spark, f"{store}/history"):
-        _write_history(hist, f"{store}/history")
-        att.write.mode("overwrite").parquet(f"{store}/current/v=0000-00-00")
-    cur = rollover(spark, store, classes, sc, date, stamp)
-    return cur.select("student_id", "class_id", "attendance_date", "status", "time_in",
-                      "time_out", "recorded_by", "remark")
+    folder = out or run_folder(spark, "rollover")
+    rollover(DatedStore(spark, folder), att, hist, classes, sc, date, stamp)
+    current = DatedStore(spark, folder).read("current", schemas.ATTENDANCE,
+                                             [dt.date.fromisoformat(date)])
+    return current.select("student_id", "class_id", "attendance_date", "status", "time_in",
+                          "time_out", "recorded_by", "remark")
 
 
 def history_upsert(spark: SparkSession, root: str, stamp: str = ARCHIVE_STAMP,
                    out: str | None = None) -> DataFrame:
-    """History with exactly one row per attendance key, current rows replacing
-    archived ones.  Only dates that have current rows are rewritten (dynamic
-    partition overwrite)."""
-    att, hist = tables(spark, root, "attendance", "attendance_history")
-    from rollcall.operators.history import latest_per_key
+    """History with exactly one row per attendance key, current rows replacing archived ones.
 
-    path = out or run_folder(spark, "history_upsert")
-    _write_history(latest_per_key(hist).select(*schemas.HISTORY_COLUMNS), path)
+    Only dates that have current rows get a new version; a second run into the same folder finds
+    them there and writes nothing."""
+    att, hist = tables(spark, root, "attendance", "attendance_history")
+    folder = out or run_folder(spark, "history_upsert")
+    store = DatedStore(spark, folder)
     current = ch.to_history(latest_attendance(att).select(*schemas.ATTENDANCE_COLUMNS), stamp)
-    dates = current.select("attendance_date").distinct()
-    stored = spark.read.parquet(path)
-    touched = stored.join(dates, "attendance_date", "left_semi")
-    kept = latest_per_key(touched.select(*schemas.HISTORY_COLUMNS)) \
-        .join(current.select(*ch.KEY), ch.KEY, "left_anti")
-    new_version = kept.select(*schemas.HISTORY_COLUMNS).unionByName(current)
-    staged = f"{path}.__staged"
-    new_version.write.mode("overwrite").parquet(staged)
-    (spark.read.parquet(staged).repartition("attendance_date", "class_id").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("attendance_date").parquet(path))
-    return spark.read.parquet(path).select(*schemas.HISTORY_COLUMNS)
+    dates = [r[0] for r in current.select("attendance_date").distinct().collect()]
+    of_dates = F.col("attendance_date").isin(dates)
+    rows = latest_per_key(hist.where(of_dates)).select(*schemas.HISTORY_COLUMNS) \
+        .join(current.select(*ch.KEY), ch.KEY, "left_anti").select(*schemas.HISTORY_COLUMNS) \
+        .unionByName(current.select(*schemas.HISTORY_COLUMNS))
+    before = store.read("history", schemas.ATTENDANCE_HISTORY)
+    same = [rows[c].eqNullSafe(before[c]) for c in schemas.HISTORY_COLUMNS]
+    changed = sorted(r[0] for r in rows.join(before, same, "left_anti")
+                     .select("attendance_date").distinct().collect())
+    if changed:
+        store.write("history", rows.where(F.col("attendance_date").isin(changed)),
+                    "attendance_date", changed)
+        store.commit()
+    untouched = latest_per_key(hist.where(~of_dates)).select(*schemas.HISTORY_COLUMNS)
+    return untouched.unionByName(
+        DatedStore(spark, folder).read("history", schemas.ATTENDANCE_HISTORY))
 
 
 def reset_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -20,9 +20,10 @@ FIELD = rf"\s*({QUOTED}|[^,']*)\s*(?:,|$)"
 
 
 def _value(raw: Column) -> Column:
-    """A field's text: unquoted and unescaped, or NULL for an unquoted NULL."""
+    """A field's text without its quotes, or NULL for an unquoted NULL.  Only quotes within it
+    lose their backslash."""
     bare = F.trim(raw)
-    quoted = F.regexp_replace(F.regexp_replace(raw, "^'|'$", ""), r"\\(.)", "$1")
+    quoted = F.regexp_replace(F.regexp_replace(raw, "^'|'$", ""), r"\\'", "'")
     return F.when(raw.startswith("'"), quoted).when(bare != "NULL", bare)
 
 

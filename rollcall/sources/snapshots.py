@@ -22,11 +22,16 @@ def parsed(snapshots: DataFrame) -> DataFrame:
     """Snapshots with ``_map``: the body as a map from key to raw value text
     (NULL when the body is empty, invalid JSON or not an object).
 
-    The body is read as the only item of an array, because text after a lone object
-    would be ignored."""
+    The body is read twice, as the only item of an array and as the only member of an object:
+    text after its end would be ignored if it closed what encloses the body, and can't close
+    both."""
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     items = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")),
-                        "array<map<string,string>>", {"allowSingleQuotes": "false"})
-    return snapshots.withColumn("_map", F.when(F.size(items) == 1, items[0]))
+                        "array<map<string,string>>", strict)
+    member = F.from_json(F.concat(F.lit('{"body":'), F.col("body"), F.lit("}")),
+                         "map<string,map<string,string>>", strict)
+    whole = (F.size(items) == 1) & (F.size(member) == 1) & member["body"].isNotNull()
+    return snapshots.withColumn("_map", F.when(whole, items[0]))
 
 
 def _member_type(value: Column, member: str) -> Column:
