@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from rollcall.llm import tables, words
 
 MEASURES = 10
+SLICE_BYTES = 1 << 20   # of texts that a task measures at once
 SAMPLE_ROWS = 20_000    # labelled documents that the classifier learns from
 SENT_SITES = 100_000    # sites whose shares may go to every task
 SITE = ("source", "lang")
@@ -41,7 +42,7 @@ def measures(texts: pa.Array) -> np.ndarray:
     words, repeats of the word before, distinct words, symbols, digits, capitals, words
     without any letter, and text outside words.  A text without words has zeros."""
     out = np.zeros((len(texts), MEASURES))
-    for part in words.slices(texts):
+    for part in words.slices(texts, SLICE_BYTES):
         found, n = words.words(part), len(part)
         count = np.bincount(found.doc, minlength=n)
         size = np.maximum(np.diff(part.offsets), 1)
@@ -135,8 +136,8 @@ def with_quality(docs: DataFrame, labels: DataFrame, site: tuple[str, str] = SIT
 
     ``labels`` (``doc_id``, ``quality`` 0 or 1) teaches the classifier, on at most
     ``SAMPLE_ROWS`` documents chosen by a hash of their ids, and gives the shares of all
-    sites.  Sites without labels, NULL ones included, count as the corpus does.  All rows and
-    columns stay; NULL and empty texts are judged like texts without words."""
+    sites.  Sites without labels, NULL ones included, count as the corpus does.  All rows stay,
+    repeated ones too, with all their columns but an earlier ``quality_score``; NULL and empty texts are judged like texts without words."""
     host, section = site
     known = labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(
         F.min("quality").alias("good"))
@@ -150,11 +151,11 @@ def with_quality(docs: DataFrame, labels: DataFrame, site: tuple[str, str] = SIT
         F.col(host).alias("_host"), F.col(section).alias("_section"), F.col("odds").alias("_odds"))
     if shares.count() <= SENT_SITES:
         shares = F.broadcast(shares)
-    return (docs.join(shares, F.col(host).eqNullSafe(F.col("_host"))
-                      & F.col(section).eqNullSafe(F.col("_section")), "left")
-            .withColumn("quality_score", 1 / (1 + F.exp(-(
-                _evidence(F.col("text"), model) + F.coalesce("_odds", F.lit(0.0))))))
-            .drop("_host", "_section", "_odds"))
+    odds = _evidence(docs["text"], model) + F.coalesce(shares["_odds"], F.lit(0.0))
+    return docs.join(shares, docs[host].eqNullSafe(shares["_host"])
+                     & docs[section].eqNullSafe(shares["_section"]), "left").select(
+        *[docs[c] for c in docs.columns if c != "quality_score"],
+        (1 / (1 + F.exp(-odds))).alias("quality_score"))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

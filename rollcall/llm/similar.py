@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ from rollcall.llm.components import components
 PERCENT = 80        # least similarity
 GROUPS = 256        # coordinates of a point
 LEAF = 128          # points in a leaf of the tree
+LEAF_BYTES = 1 << 20    # of its sets, beyond which a leaf takes no further one
+SLICE_BYTES = 1 << 20   # of texts that a task handles at once
 FILTERS = 3         # times that sets with too few shared shingles are left out
 COMMON = 1 << 16    # shingles known as common, which only decides how families are found
 
@@ -52,7 +55,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each text with its set's size and id, and a row for each shingle that
     several different sets of the same slice hold."""
     for batch in batches:
-        for part in words.slices(batch["text"]):
+        for part in words.slices(batch["text"], SLICE_BYTES):
             doc, shingle = sets(part)
             size, ids = _set_ids(doc, shingle, len(part))
             once = np.zeros(len(part), bool)
@@ -61,12 +64,12 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shared, count = shared[count > 1], count[count > 1]
             rows, more = len(part), len(shared)
             yield pa.RecordBatch.from_arrays([
-                pa.concat_arrays([batch["doc_id"].slice(part.first, rows),
-                                  pa.nulls(more, pa.int64())]),
+                *[pa.concat_arrays([batch[x].slice(part.first, rows), pa.nulls(more, pa.int64())])
+                  for x in ("doc_id", "place")],
                 pa.array(np.concatenate((size, count))),
                 pa.array(np.concatenate((ids, shared.view(np.int64)))),
                 pa.array(np.arange(rows + more) >= rows)],
-                ["doc_id", "n", "key", "is_shingle"])
+                ["doc_id", "place", "n", "key", "is_shingle"])
 
 
 def _rarest(common: np.ndarray, often: np.ndarray):
@@ -75,7 +78,7 @@ def _rarest(common: np.ndarray, often: np.ndarray):
     first n - ceil(0.8 n) + k of either they share k, the smaller set's ``n // 10`` or 1."""
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in words.slices(batch["text"]):
+            for part in words.slices(batch["text"], SLICE_BYTES):
                 doc, shingle = sets(part)
                 size, ids = _set_ids(doc, shingle, len(part))
                 want = size + (-PERCENT * size // 100) + np.maximum(size // 10, 1)
@@ -105,15 +108,17 @@ def _similar(a: np.ndarray, b: np.ndarray) -> bool:
 
 
 def _packed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The texts' sets as bytes."""
+    """The texts' sets as bytes, of texts that have the set they are asked for."""
     for batch in batches:
-        for part in words.slices(batch["text"]):
+        for part in words.slices(batch["text"], SLICE_BYTES):
             doc, shingle = sets(part)
             at = words.bounds(doc, len(part))
-            yield pa.RecordBatch.from_arrays(
+            found = pa.RecordBatch.from_arrays(
                 [batch[x].slice(part.first, len(part)) for x in ("family", "set_id")]
                 + [pa.array([shingle[a:b].tobytes() for a, b in zip(at[:-1], at[1:])],
                             pa.binary())], ["family", "set_id", "shingles"])
+            own = pa.array(_set_ids(doc, shingle, len(part))[1])
+            yield found.filter(pc.equal(found["set_id"], own))
 
 
 def _near_centre(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,11 +144,13 @@ def _leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     number = TaskContext.get().partitionId() << 33
     for batch in batches:
         key = list(zip(batch["family"].to_pylist(), batch["near"].to_pylist()))
+        size = np.concatenate(([0], np.cumsum(pc.binary_length(batch["shingles"]))))
         begin = 0
         out: dict[str, list] = {x.split()[0]: [] for x in _LEAF.split(", ")}
         while begin < len(key):
             end = begin + 1
-            while end < len(key) and end - begin < LEAF and key[end] == key[begin]:
+            while (end < len(key) and end - begin < LEAF and key[end] == key[begin]
+                   and size[end] - size[begin] < LEAF_BYTES):
                 end += 1
             held = [x.as_py() for x in batch["shingles"].slice(begin, end - begin)]
             top = np.max([_point(np.frombuffer(x, np.uint64)) for x in held], axis=0)
@@ -168,8 +175,10 @@ def _leaf_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links between the sets of two leaves, enough to connect all that are similar."""
     for batch in batches:
         links = []
-        for row in batch.to_pylist():
-            a, b = ([np.frombuffer(x, np.uint64) for x in row[k]] for k in ("sets", "sets_b"))
+        for k in range(len(batch)):
+            row = batch.slice(k, 1).to_pylist()[0]
+            a, b = ([np.frombuffer(x, np.uint64) for x in row[side]]
+                    for side in ("sets", "sets_b"))
             points = [np.array([_point(x) for x in side]) for side in (a, b)]
             size = [np.array([len(x) for x in side]) for side in (a, b)]
             head = {x: x for x in row["ids"] + row["ids_b"]}
@@ -212,10 +221,10 @@ def _links(docs: DataFrame, described: DataFrame) -> DataFrame:
     family = components(chained.where("before <> set_id").toDF("a", "b"))
 
     chosen = (described.where("not is_shingle").groupBy(F.col("key").alias("node"))
-              .agg(F.min("doc_id").alias("doc_id")).join(family, "node")
-              .select("doc_id", F.col("node").alias("set_id"), F.col("component").alias("family")))
+              .agg(F.min("place").alias("place")).join(family, "node")
+              .select("place", F.col("node").alias("set_id"), F.col("component").alias("family")))
     members = tables.stored(
-        docs.join(chosen, "doc_id").select("family", "set_id", "text").mapInArrow(
+        docs.join(chosen, "place").select("family", "set_id", "text").mapInArrow(
             _packed_sets, "family long, set_id long, shingles binary")
         .dropDuplicates(["set_id"]), "shingle-sets")
     centres = members.where("set_id = family").select("family", F.col("shingles").alias("centre"))
@@ -245,8 +254,10 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     words has its whole sequence as one shingle; a NULL text or one without words links with
     nothing.  Rows that repeat an id are rows of their own here, and link like others."""
     docs = tables.texts(docs, doc_id, text)
+    # Where to find a text again; if several share a place, their sets tell them apart.
+    docs = docs.withColumn("place", F.coalesce("doc_id", F.xxhash64("text")))
     described = tables.stored(docs.mapInArrow(
-        _describe, "doc_id long, n long, key long, is_shingle boolean"), "described")
+        _describe, "doc_id long, place long, n long, key long, is_shingle boolean"), "described")
     group = tables.stored(components(_links(docs, described)), "similar-sets")
     rows = (described.where("not is_shingle").join(group, described.key == group.node, "left")
             .select("doc_id", "n", F.when(F.col("n") > 0, F.coalesce("component", "key"))
