@@ -28,6 +28,7 @@ GROUPS = 256        # coordinates of a point
 LEAF = 128          # points in a leaf of the tree
 LEAF_BYTES = 1 << 20    # of its sets, beyond which a leaf takes no further one
 SLICE_BYTES = 1 << 20   # of texts that a task handles at once
+PAIRS = 8               # pairs of leaves that a task handles at once
 FILTERS = 3         # times that sets with too few shared shingles are left out
 COMMON = 1 << 16    # shingles known as common, which only decides how families are found
 
@@ -142,10 +143,12 @@ def _leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     from pyspark import TaskContext
 
     number = TaskContext.get().partitionId() << 33
+    kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()),
+             pa.list_(pa.int64()), pa.list_(pa.binary())]
     for batch in batches:
         key = list(zip(batch["family"].to_pylist(), batch["near"].to_pylist()))
         size = np.concatenate(([0], np.cumsum(pc.binary_length(batch["shingles"]))))
-        begin = 0
+        begin = sent = 0
         out: dict[str, list] = {x.split()[0]: [] for x in _LEAF.split(", ")}
         while begin < len(key):
             end = begin + 1
@@ -160,11 +163,13 @@ def _leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          held)):
                 out[name].append(value)
             number += 1
+            if end == len(key) or size[end] - size[sent] >= SLICE_BYTES:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(v, k) for v, k in zip(out.values(), kinds)], list(out))
+                sent = end
+                for values in out.values():
+                    values.clear()
             begin = end
-        kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()),
-                 pa.list_(pa.int64()), pa.list_(pa.binary())]
-        yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(out.values(), kinds)],
-                                         list(out))
 
 
 def _point(shingles: np.ndarray) -> np.ndarray:
@@ -242,7 +247,15 @@ def _links(docs: DataFrame, described: DataFrame) -> DataFrame:
         & (100 * F.col("most") >= PERCENT * F.col("least_b"))
         & (100 * F.col("most_b") >= PERCENT * F.col("least"))
         & ((100 + PERCENT) * bound >= PERCENT * (F.col("least") + F.col("least_b"))))
-    found = pairs.select("ids", "sets", "ids_b", "sets_b").mapInArrow(_leaf_links, "a long, b long")
+    # A pair holds two leaves' sets, so a batch of Spark's usual length would fill the memory.
+    conf, length = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = conf.get(length)
+    conf.set(length, str(PAIRS))
+    try:
+        found = tables.stored(pairs.select("ids", "sets", "ids_b", "sets_b").mapInArrow(
+            _leaf_links, "a long, b long"), "leaf-links")
+    finally:
+        conf.set(length, usual)
     return found.union(judged.where("near").select("set_id", "family"))
 
 
