@@ -11,7 +11,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
+from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,6 +25,7 @@ from rollcall.llm import tables
 
 KINDS = ("assign", "access", "hex", "literal")
 MIN_SCORE = 0.5
+NAME_REACH = 120        # characters before an operator in which its name is looked for
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
                     r"""([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
@@ -35,52 +39,59 @@ SENSITIVE = {"password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "sec
 KEY_OF = {"api", "private", "access", "secret", "encryption", "signing", "master", "account"}
 HARMLESS = {"id", "name", "path", "file", "url", "uri", "length", "size", "count", "type", "field",
             "hint", "label", "prompt", "policy", "expiry", "ttl", "public", "column", "regex"}
-PLACEHOLDER = re.compile(r"^(x+|\*+|\.+|none|null|nil|true|false|undefined|test|changeme|"
-                         r"password|secret|token|todo|.*(example|placeholder|your[-_]?|<|\$\{|"
-                         r"\{\{|%\().*)$", re.IGNORECASE)
+PLACEHOLDER = re.compile(r"x+|\*+|\.+|none|null|nil|true|false|undefined|test|changeme|"
+                         r"password|secret|token|todo", re.IGNORECASE)
+STAND_IN = re.compile(r"(?=(example|placeholder|your|<|\$\{|\{\{|%\())", re.IGNORECASE)
 
 _OPERATOR = re.compile(r"(?<![=!<>:+*/-])(?::=|=>|=|:)(?![=:/])")
-_NAME = re.compile(r"""([A-Za-z_$][\w$.-]*)(?:["'`]\]?|\])?\s{0,3}$""")
-_TYPED = re.compile(r"([A-Za-z_$][\w$]*)\s?:\s?[A-Za-z_][\w<>\[\].]*\s?$")
+# What stands before an operator, read backwards from it: a name, or a name and its type.
+_NAME = re.compile(r"""\s{0,3}(?:\]?["'`]|\])?([\w$.-]*[A-Za-z_$])""")
+_TYPED = re.compile(r"\s?[\w<>\[\].]*[A-Za-z_]\s?:\s?([\w$]*[A-Za-z_$])")
 _QUOTED = re.compile(r""""(?:\\.|[^"\\\n])*"|'(?:\\.|[^'\\\n])*'|`[^`\n]*`""")
 _BARE = re.compile(r"""[^\s"'`,;(){}\[\]<>]+""")
+_BLANK = re.compile(r"\s")
 _WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
 
 
 class Assignment(NamedTuple):
+    """A name and the range of the literal assigned to it, without quotes."""
+
     name: str
-    value: str
     start: int
     end: int
     quoted: bool
 
 
-def assignments(text: str) -> list[Assignment]:
-    """The ``name = value`` pairs of a text in order, with the value's range."""
-    found = []
+def assignments(text: str) -> Iterator[Assignment]:
+    """The ``name = value`` pairs of a text in order.
+
+    A bare value reaches to the end of its run, further operators included, so values of
+    one run overlap.  Each run is read once, however many values begin in it."""
+    run_end = 0
     for at in _OPERATOR.finditer(text):
         end = at.start()
         while end and text[end - 1] in " \t":       # names in aligned columns
             end -= 1
-        before = text[max(0, end - 120):end]
-        name = _NAME.search(before)
-        typed = _TYPED.search(before) if at[0] == "=" else None
-        if typed and not (name and sensitivity(name[1]) > sensitivity(typed[1])):
-            name = typed
-        if not name:
+        before = text[max(0, end - NAME_REACH):end][::-1]
+        name, typed = _NAME.match(before), _TYPED.match(before) if at[0] == "=" else None
+        if not name and not typed:
             continue
+        names = [m[1][::-1] for m in (typed, name) if m]
+        name = max(names, key=sensitivity)
         start = at.end()
         while start < len(text) and text[start] in " \t":
             start += 1
-        value = _QUOTED.match(text, start)
-        if value:
-            found.append(Assignment(name[1], value[0][1:-1], start + 1, value.end() - 1, True))
-        elif value := _BARE.match(text, start):
-            if text[value.end():value.end() + 1] not in ("(", "["):
-                found.append(Assignment(name[1], value[0], start, value.end(), False))
-    return found
+        if value := _QUOTED.match(text, start):
+            yield Assignment(name, start + 1, value.end() - 1, True)
+            continue
+        if start >= run_end:
+            value = _BARE.match(text, start)
+            run_end = value.end() if value else start
+        if start < run_end and text[run_end:run_end + 1] not in ("(", "["):
+            yield Assignment(name, start, run_end, False)
 
 
+@lru_cache(maxsize=10_000)
 def sensitivity(name: str) -> float:
     """0 to 1: how likely a thing of this name is to be secret."""
     parts = [x.lower() for x in _WORD.findall(name)]
@@ -90,13 +101,39 @@ def sensitivity(name: str) -> float:
     return score * (0.3 if parts and parts[-1] in HARMLESS else 1.0)
 
 
-def secrecy(value: str) -> float:
-    """0 to 1: how much a literal looks like a secret and not like a word or a stand-in."""
-    if len(value) < 6 or any(x.isspace() for x in value) or PLACEHOLDER.match(value):
-        return 0.0
-    share = [n / len(value) for n in Counter(value).values()]
-    bits = -sum(p * math.log2(p) for p in share) * len(value)
-    return min(1.0, bits / 24)
+class Secrecy:
+    """0 to 1 for a range of a text: how much a literal looks like a secret and not like a
+    word or a stand-in."""
+
+    def __init__(self, text: str):
+        self.text = text
+        self.stand_ins: list[tuple[int, int]] | None = None
+        self.known: dict[tuple[int, int], float] = {}
+
+    def __call__(self, start: int, end: int, quoted: bool) -> float:
+        if (start, end) not in self.known:
+            self.known[start, end] = self._measure(start, end, quoted)
+        return self.known[start, end]
+
+    def _measure(self, start: int, end: int, quoted: bool) -> float:
+        if end - start < 6 or PLACEHOLDER.fullmatch(self.text, start, end):
+            return 0.0
+        if quoted and _BLANK.search(self.text, start, end):
+            return 0.0
+        if self.stand_ins is None:
+            self.stand_ins = [m.span(1) for m in STAND_IN.finditer(self.text)]
+        first = bisect_left(self.stand_ins, (start, 0))
+        if first < len(self.stand_ins) and self.stand_ins[first][1] <= end:
+            return 0.0
+        # A longer range never holds fewer bits, so the first 24 settle the matter.
+        bits, size = 0.0, 64
+        while bits < 24:
+            part = self.text[start:min(end, start + size)]
+            bits = sum(n * math.log2(len(part) / n) for n in Counter(part).values())
+            if start + size >= end:
+                break
+            size *= 8
+        return min(1.0, bits / 24)
 
 
 def literals(text: str) -> list[tuple[int, int, str, float]]:
@@ -104,12 +141,17 @@ def literals(text: str) -> list[tuple[int, int, str, float]]:
 
     A bare value that is the name of an earlier assignment stands for that literal,
     so ``A = "..."`` followed by ``password = A`` scores the literal as a password."""
+    secrecy = Secrecy(text)
     known: dict[str, Assignment] = {}
     best: dict[tuple[int, int], tuple[float, str]] = {}
     for item in assignments(text):
-        origin = item if item.quoted else known.get(item.value, item)
+        origin = item
+        if not item.quoted and item.end - item.start <= NAME_REACH:
+            origin = known.get(text[item.start:item.end], item)
         known[item.name] = origin
-        score = sensitivity(item.name) * secrecy(origin.value)
+        score = sensitivity(item.name)
+        if score >= MIN_SCORE:
+            score *= secrecy(origin.start, origin.end, origin.quoted)
         if score >= MIN_SCORE:
             place = (origin.start, origin.end)
             best[place] = max(best.get(place, (0.0, "")), (score, item.name))
@@ -123,9 +165,10 @@ def scan(text: str) -> list[dict]:
         for m in ASSIGN.finditer(text):
             if len(m[2]) >= 6:
                 found.append((m.start(), 0, m.end(), m[1], 1.0))
-        covered = [(a, b) for a, _, b, _, _ in found]
+        begins, ends = [x[0] for x in found], [x[2] for x in found]
         for start, end, name, score in literals(text):
-            if not any(a <= start and end <= b for a, b in covered):
+            before = bisect_right(begins, start) - 1
+            if before < 0 or ends[before] < end:
                 found.append((start, 3, end, name, score))
     if "AKIA" in text:
         found += [(m.start(), 1, m.end(), None, 1.0) for m in ACCESS.finditer(text)
@@ -173,14 +216,18 @@ def _listed(found: Column) -> Column:
                                                                  s["end"])), ",")
 
 
-def document_secrets(spark: SparkSession, root: str) -> DataFrame:
-    """Each document's secrets: counts by kind, all ranges, and a digest of the ranges
-    that the plain patterns give."""
-    found = tables.texts(tables.read(spark, root, "documents")).select(
-        "doc_id", spans(F.col("text")).alias("found"))
+def secrets_by_document(docs: DataFrame) -> DataFrame:
+    """Each row's secrets (``doc_id``, ``text``): counts by kind, all ranges, and a digest of
+    the ranges that the plain patterns give."""
+    found = docs.select("doc_id", spans(F.col("text")).alias("found"))
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
     plain = F.filter("found", lambda s: s["kind"] != "literal")
     return found.select(
         "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
         count("hex").alias("n_hex"), F.sha2(_listed(plain), 256).alias("base_sha256"),
         _listed(F.col("found")).alias("spans"), count("literal").alias("n_literal"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """The secrets of all documents."""
+    return secrets_by_document(tables.texts(tables.read(spark, root, "documents")))
