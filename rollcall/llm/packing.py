@@ -28,6 +28,7 @@ AXES = 3
 AXIS_BITS = 12
 FEATURE_BITS = 10
 KNOWN_PIECES = 400_000
+TEXT_END = ("<|endoftext|>", 50256)     # the vocabulary's one special token
 
 # How the byte-level vocabulary parts a text before merging.
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -61,6 +62,9 @@ class Encoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if TEXT_END[0] in text:
+            return array("I", TEXT_END[1:]).tobytes().join(
+                [self.encode(x) for x in text.split(TEXT_END[0])])
         first, *rest = text.split(" ")
         if not first[-1:].isspace():
             try:
