@@ -21,6 +21,8 @@ from rollcall.llm import tables, words
 MASKS = ("110111", "10100001011")
 MIN_WORDS = 13
 MIN_MATCH = 0.8
+EXACT_WORDS = 5         # items of up to so many words must agree word for word
+LEAST_WORDS = 3         # a name or a plain "yes" stands in too many texts to tell anything
 BLOCK_BYTES = 8 << 20
 
 _TYPE = "array<struct<item_id:long,start:long,end:long,n_matched:long>>"
@@ -39,11 +41,37 @@ def seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
     return words.mix(total)
 
 
-def best_overlap(equal: np.ndarray, least: int, share: float) -> tuple[int, int, int] | None:
-    """The widest range that the windows of ``least`` words with at least ``share`` equal
-    words cover, and the equal words in it; None without such a window."""
+def least_equal(n: int) -> int:
+    """How many of ``n`` neighbouring words must be equal."""
+    return n if n <= EXACT_WORDS else math.ceil(MIN_MATCH * n - 1e-9)
+
+
+def anchors(at: np.ndarray) -> dict[str, np.ndarray]:
+    """For each mask, the word numbers at which it is laid on items that begin at ``at``.
+
+    Items of ``MIN_WORDS`` or more get every mask at every place.  A shorter one is cut into
+    one part more than it may have replaced words, so one part is always whole; the masks of
+    its parts ignore all its other words."""
+    length = np.diff(at)
+    doc = np.repeat(np.arange(len(length)), length)
+    found: dict[str, list[np.ndarray]] = {}
+    for mask in MASKS:
+        place = np.arange(max(len(doc) - len(mask) + 1, 0))
+        inside = doc[place] == doc[place + len(mask) - 1]
+        found[mask] = [place[inside & (length[doc[place]] >= MIN_WORDS)]]
+    for n in range(LEAST_WORDS, MIN_WORDS):
+        parts = n - least_equal(n) + 1
+        width = n // parts
+        found.setdefault("1" * width, []).extend(
+            at[:-1][length == n] + k * width for k in range(parts))
+    return {mask: np.concatenate(places) for mask, places in found.items()}
+
+
+def best_overlap(equal: np.ndarray, least: int) -> tuple[int, int, int] | None:
+    """The widest range that the windows of ``least`` words with enough equal words cover,
+    and the equal words in it; None without such a window."""
     sums = np.concatenate(([0], np.cumsum(equal)))
-    good = np.flatnonzero(sums[least:] - sums[:-least] >= math.ceil(share * least - 1e-9))
+    good = np.flatnonzero(sums[least:] - sums[:-least] >= least_equal(least))
     if not len(good):
         return None
     start, end = int(good[0]), int(good[-1]) + least
@@ -66,11 +94,10 @@ def _finder(items: list[tuple[int, str]]):
     at = words.bounds(found.doc, len(items)) if held else np.zeros(1, int)
     ids = [i for i, _ in items]
     tables_ = []
-    for mask in MASKS:
-        keys = seeds(found.hash, mask) if held else np.zeros(0, np.uint64)
-        place = np.flatnonzero(found.doc[:len(keys)] == found.doc[len(mask) - 1:]) if held else keys
-        order = np.argsort(keys[place], kind="stable")
-        tables_.append((mask, keys[place][order], place[order]))
+    for mask, place in anchors(at).items() if held else ():
+        keys = seeds(found.hash, mask)[place]
+        order = np.argsort(keys, kind="stable")
+        tables_.append((mask, keys[order], place[order]))
     item_hash, item_doc = (found.hash, found.doc) if held else (None, None)
 
     @F.arrow_udf(_TYPE)
@@ -81,9 +108,9 @@ def _finder(items: list[tuple[int, str]]):
             begins = words.bounds(here.doc, len(part))
             lines = set()
             for mask, keys, place in tables_:
-                if not len(keys):
-                    continue
                 mine = seeds(here.hash, mask)
+                if not len(keys) or not len(mine):
+                    continue
                 low = np.searchsorted(keys, mine)
                 hit = np.flatnonzero(keys[np.minimum(low, len(keys) - 1)] == mine)
                 high = np.searchsorted(keys, mine[hit], side="right")
@@ -98,7 +125,7 @@ def _finder(items: list[tuple[int, str]]):
                 if last - first < least:
                     continue
                 equal = item_hash[first:last] == here.hash[first + shift:last + shift]
-                if got := best_overlap(equal, least, MIN_MATCH):
+                if got := best_overlap(equal, least):
                     start = int(first + shift - begins[d])
                     range_ = (got[2], start + got[0], start + got[1])
                     best[d, i] = max(best.get((d, i), range_), range_)
@@ -116,8 +143,9 @@ def overlaps(text: Column, benchmark: DataFrame, item_id: str = "item_id",
     and how many of them are equal.
 
     A passage counts when at least 80% of some 13 neighbouring words (of the whole item,
-    if shorter) agree in place; words are runs of letters and digits in lower case.  Items
-    of fewer than six words, NULL and empty texts match nothing.  A benchmark of any size
+    if shorter) agree in place; words are runs of letters and digits in lower case.  Items of
+    three to five words must agree word for word.  Shorter items, NULL and empty texts match
+    nothing.  A benchmark of any size
     is handled in blocks of bounded size, each sent to the tasks once."""
     items = benchmark.select(F.col(item_id).cast("long").alias("item_id"),
                              F.col(item_text).alias("text")).where("text is not null")
