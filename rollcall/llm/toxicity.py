@@ -25,7 +25,7 @@ WIDTH = 8
 LEAST_TEXTS = 5         # n-grams of fewer texts say nothing
 SLICE_BYTES = 1 << 20   # texts scored at once: each byte begins several n-grams
 SAMPLE_ROWS = 1200      # labelled texts of each class to learn from
-SAMPLE_CHARS = 12_000   # longer texts are not sampled, so the sample's size is bounded
+SAMPLE_CHARS = 6_000_000    # characters of each class to learn from
 
 
 class Model(NamedTuple):
@@ -205,17 +205,33 @@ def toxicity(text: Column, model: Model) -> Column:
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> Model:
-    """Train on at most ``SAMPLE_ROWS`` labelled texts of each class, chosen by a hash of
-    their ids from ``labels`` (columns ``doc_id`` and ``toxic``)."""
+    """Train on at most ``SAMPLE_ROWS`` labelled texts and ``SAMPLE_CHARS`` characters of each
+    class, chosen by a hash of their ids from ``labels`` (columns ``doc_id`` and ``toxic``).
+
+    Texts are taken whole, whatever their length.  Only those that alone would take a
+    fiftieth of the characters come last, and the one at the limit is cut there.  An id with
+    both labels counts as toxic; of rows that repeat an id, one is learned from."""
     known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(
         F.max("toxic").alias("toxic"))
     chosen = [known.where(F.col("toxic") == side).orderBy(F.xxhash64("doc_id"), "doc_id")
               .limit(2 * SAMPLE_ROWS) for side in (0, 1)]
-    rows = (docs.where(F.length("text") <= SAMPLE_CHARS)
-            .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-            .select("doc_id", "text", "toxic").dropDuplicates(["doc_id"]).collect())
-    rows.sort(key=lambda r: r.doc_id)
-    rows = [r for side in (0, 1) for r in [x for x in rows if x.toxic == side][:SAMPLE_ROWS]]
+    texts = docs.where("text is not null").select("doc_id", "text")
+    sizes = (texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").groupBy("doc_id", "toxic")
+             .agg(F.max(F.length("text")).alias("size"))
+             .withColumn("rank", F.xxhash64("doc_id")).collect())
+    sizes.sort(key=lambda r: (r.size * 50 > SAMPLE_CHARS, r["rank"], r.doc_id))
+    taken = []
+    for side in (0, 1):
+        left = SAMPLE_CHARS
+        for r in [r for r in sizes if r.toxic == side][:SAMPLE_ROWS]:
+            if left > 0:
+                taken.append((r.doc_id, side, min(r.size, left)))
+                left -= r.size
+    reach = docs.sparkSession.createDataFrame(taken, "doc_id long, toxic int, reach int")
+    rows = texts.join(F.broadcast(reach), "doc_id").select(
+        "doc_id", F.expr("left(text, reach)").alias("text"), "toxic").dropDuplicates(
+        ["doc_id"]).collect()
+    rows.sort(key=lambda r: (r.toxic, r.doc_id))
     return train([r.text for r in rows], [r.toxic for r in rows])
 
 

@@ -8,6 +8,7 @@ import hashlib
 import itertools
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -106,7 +107,8 @@ def test_packing_keeps_every_token_once(docs):
 
     folder = os.environ["TOKENIZER_DIR"]
     whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    whole.encode_special_tokens = True
+    docs = docs.union(docs.sparkSession.createDataFrame(
+        [(20, "one <|endoftext|> two<|endoftext|><|endoftext|>\n\n three <|endoftext|", "x")], DOCS))
     rows = packing.pack(docs, os.path.join(folder, "byte_bpe_50k.tiktoken")).collect()
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
     full = Counter()
@@ -171,6 +173,24 @@ def test_decontamination_tolerates_replacements(spark):
     assert decontaminate.drop_contaminated(docs, bench.limit(0)).count() == len(rows)
 
 
+def test_short_benchmark_items(spark):
+    items = {n: prose(40, 500 + n).split()[:n] for n in range(1, 13)}
+    bench = spark.createDataFrame([(n, " ".join(x)) for n, x in items.items()],
+                                  "item_id long, text string")
+    rows, want = [], set()
+    for n, item in items.items():
+        for spared in range(4):
+            for gone in itertools.combinations(range(n), spared):
+                text = " ".join(["before", edited(" ".join(item), list(gone)), "after"])
+                rows.append((len(rows), text))
+                if n >= 3 and spared <= (0 if n < 6 else n - -(-8 * n // 10)):
+                    want.add((len(rows) - 1, n))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = docs.select("doc_id", F.explode(decontaminate.overlaps(F.col("text"), bench))
+                        .alias("o")).select("doc_id", "o.item_id").collect()
+    assert {tuple(r) for r in found} == want
+
+
 def test_licenses(spark):
     grant = licenses.LICENSES["MIT"][2]
     rows = [(1, prose(500, 60) + "\nReleased under the MIT License.\n" + prose(40, 61)),
@@ -205,6 +225,83 @@ def test_secrets_in_aligned_columns():
         assert [text[x["start"]:x["end"]] for x in secrets.scan(text)] == [value], line
 
 
+def test_plain_patterns_match_brute_force(spark):
+    rng = random.Random(8)
+    pieces = ["password", "API_KEY", "apikey", "Token", "secret", "=", ":", " ", "  ", '"', "'", "AKIA",
+              "ABCD1234", "0123abcdef", "x+/_.=-", "\n", "é", "\t", "Zz9"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 40))) for _ in range(3000)] + [None]
+
+    def run(text: str, at: int, allowed: str) -> int:
+        while at < len(text) and text[at] in allowed:
+            at += 1
+        return at
+
+    upper, digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+
+    def assigned(text: str, at: int) -> tuple[int, int] | None:
+        for name in ("password", "passwd", "secret", "token", "api_key", "apikey"):
+            if text[at:at + len(name)].lower() == name:
+                k = at + len(name)
+                k = run(text, k + (text[k:k + 1] in ('"', "'") and k < len(text)), " ")
+                if text[k:k + 1] not in ("=", ":"):
+                    return None
+                k = run(text, k + 1, " ")
+                k += k < len(text) and text[k] in "\"'"
+                end = run(text, k, upper + upper.lower() + digits + "+/_.=-")
+                return (end, end - k) if end > k else None
+        return None
+
+    def expected(text: str) -> list[tuple[int, int, str, int]]:
+        found = []
+        for rank, kind in enumerate(("assign", "access", "hex")):
+            at = 0
+            while at < len(text):
+                if kind == "assign":
+                    end, size = assigned(text, at) or (at, 0)
+                    enough = size >= 6
+                elif kind == "access":
+                    end = run(text, at + 4, upper + digits) if text[at:at + 4] == "AKIA" else at
+                    end = end if end > at + 4 else at
+                    enough = end - at >= 20
+                else:
+                    end = run(text, at, digits + "abcdef")
+                    enough = end - at >= 24
+                if end > at and enough:
+                    found.append((at, rank, kind, end))
+                at = max(end, at + 1)
+        return sorted(found)
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = secrets.secrets_by_document(docs).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        want = expected(texts[r.doc_id] or "")
+        kinds = Counter(kind for _, _, kind, _ in want)
+        assert (r.n_assign, r.n_access, r.n_hex) == (kinds["assign"], kinds["access"], kinds["hex"])
+        listed = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in want)
+        assert r.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+
+
+def test_long_runs_of_names_take_linear_time():
+    begun = time.process_time()
+    assert secrets.scan("ab:" * 300_000) == []
+    assert len(secrets.scan("token:" * 50_000)) == 49_999
+    assert time.process_time() - begun < 30      # hours, if each name read the run anew
+
+
+def test_toxicity_learns_from_long_texts(spark):
+    texts = [prose(6000, k) + (" dreadful " if k % 2 else " ") + prose(20, k + 999)
+             for k in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)) + [(99, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(40)] + [(99, 1)],
+                                   "doc_id long, toxic int")
+    assert min(map(len, texts)) > 12_000
+    import pyarrow as pa
+    got = toxicity.scores(pa.array([prose(50, 77) + " dreadful", prose(50, 78)]),
+                          toxicity.fit(docs, labels))
+    assert got[0] > 0.5 > got[1]
+
+
 def test_toxicity_knows_unseen_misspellings():
     rng = random.Random(3)
     def text(k: int, bad: str | None) -> str:
