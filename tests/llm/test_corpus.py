@@ -6,8 +6,10 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import math
 import os
 import random
+import re
 import time
 import zlib
 from collections import Counter
@@ -153,6 +155,24 @@ def test_language_model_is_normalised_and_learns(spark):
         assert sum(r.p for r in seen.values()) + rest == pytest.approx(1)
 
 
+def test_word_counts_and_base_scores_match_brute_force(spark):
+    texts = [prose(30 + k, k % 9) for k in range(24)] + [None, "", " \t\n", "KaRo ka\u00a0ro", "new"]
+    rows = [(k, t, k % 5 == 0) for k, t in enumerate(texts)]
+    lower = {c: c + 32 for c in range(65, 91)}
+    tokens = [re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate(lower)) + [None] for t in texts]
+    seen = Counter(w for k, found in enumerate(tokens) if k % 5 for w in found)
+    total = sum(seen.values())
+    got = language_model.score_texts(
+        spark.createDataFrame(rows, "doc_id long, text string, held boolean")).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        found = tokens[r.doc_id]
+        base = sum(math.log10((seen[w] + 0.1) / (total + 0.1 * (len(seen) + 1))) for w in found)
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (
+            len(found), sum(seen[w] > 0 for w in found), total)
+        assert r.base_score == pytest.approx(base) and r.held_out == (r.doc_id % 5 == 0)
+
+
 def test_masks_reach_every_pattern_of_replaced_words():
     for length, replaced in ((13, 2), (15, 3), (20, 4)):
         for gone in itertools.combinations(range(length), replaced):
