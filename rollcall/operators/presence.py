@@ -11,12 +11,11 @@ Three steps, each a set-based DataFrame operator:
                     card's latest time in and time out.
 
 Both debounce and toggle are recurrences over an ordered sequence (per reader,
-per card).  A plain ``Window.partitionBy(reader)`` would put one reader's whole
-history into a single task, so a busy entrance reader would become one huge
-sort.  Instead the sequence is cut into time buckets: windows run per
-``(key, bucket)`` and a small per-bucket summary, ordered by bucket, carries the
-state across bucket edges.  The result is exact for any bucket size; the bucket
-size only bounds the work of one task.
+per card).  A busy entrance reader's history is long, so debounce cuts it into
+time buckets, each of which also sees the last seconds of the one before.  The
+result is exact for any bucket size; the bucket size only bounds the work of one
+task.  A card's history is short, as one person carries it, so toggle orders it
+whole, and no scan crosses the network twice for it.
 """
 
 from __future__ import annotations
@@ -26,10 +25,10 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.clock import epoch_micros
 from rollcall.functions.tags import clean_uid, is_well_formed
-from rollcall.workspace import checkpoint_root
+from rollcall.workspace import stored
 
 DEBOUNCE_SECONDS = 5
-#: Default time bucket that bounds the rows of one reader or card in one task.
+#: Default time bucket that bounds the rows of one reader in one task.
 BUCKET_SECONDS = 3600
 
 
@@ -54,12 +53,6 @@ def distinct_scans(scans: DataFrame) -> DataFrame:
     return well_formed_scans(scans).dropDuplicates(["scan_id"])
 
 
-def _bucketed(df: DataFrame, bucket_seconds: int) -> DataFrame:
-    t = epoch_micros(F.col("ts"))
-    return (df.withColumn("_t", t)
-            .withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_seconds * 1_000_000)).cast("long")))
-
-
 def debounce(scans: DataFrame, seconds: int = DEBOUNCE_SECONDS,
              bucket_seconds: int = BUCKET_SECONDS, cleaned: bool = False) -> DataFrame:
     """Accepted scans ``(scan_id, reader_id, uid, ts)`` of a reader log.
@@ -69,74 +62,48 @@ def debounce(scans: DataFrame, seconds: int = DEBOUNCE_SECONDS,
     that accepted scan.  Different readers never debounce each other.
 
     A scan whose uid differs from the previous scan's, or that comes at least
-    ``seconds`` after it, is always accepted, so the sequence splits into
-    *bursts*: runs of one uid with every gap under ``seconds``.  A burst of one
-    scan is accepted outright (most scans).  Longer bursts are folded in order
-    with ``aggregate``: a scan is kept when it is ``seconds`` or more after the
-    last kept one.  A burst is bounded by how long one card keeps being tapped
-    without a pause, so one burst is a small group.
+    ``seconds`` after it, is always accepted and starts a *burst*: a run of one
+    uid with every gap under ``seconds``.  Later scans of a burst are dropped
+    outright while they are less than ``seconds`` from its start (nearly all of
+    them).  The few others are folded in order with ``aggregate``: a scan is kept
+    when it is ``seconds`` or more after the last kept one.
     """
-    gap = seconds * 1_000_000
+    gap, width = seconds * 1_000_000, max(seconds, bucket_seconds) * 1_000_000
     base = scans if cleaned else well_formed_scans(scans)
-    s = _bucketed(base.select("scan_id", "reader_id", "uid", "ts"), bucket_seconds)
-    # Copies of a scan share reader and ts, so one shuffle both places a
-    # reader-bucket in one partition and removes the copies.
-    s = (s.repartition("reader_id", "_b")
-         .dropDuplicates(["reader_id", "_b", "scan_id"]))
-    # The deduplicated log feeds several branches below; a reliable checkpoint
-    # (in spark.checkpoint.dir) computes it once and cuts the lineage there.
-    checkpoint_root(s.sparkSession)
-    s = s.checkpoint()
-
-    order = F.struct("_t", "scan_id")
-    edges = (s.groupBy("reader_id", "_b")
-             .agg(F.min_by(F.struct("uid", "_t"), order).alias("_first"),
-                  F.max_by(F.struct("uid", "_t"), order).alias("_last")))
-    wb = Window.partitionBy("reader_id").orderBy("_b")
-    edges = edges.select(
-        "reader_id", "_b",
-        F.lag("_last").over(wb).alias("_prev_last"),
-        F.lead("_first").over(wb).alias("_next_first"),
-    )
-
-    w = Window.partitionBy("reader_id", "_b").orderBy("_t", "scan_id")
-    j = s.join(edges, ["reader_id", "_b"], "left")
-    lag_t = F.lag("_t").over(w)
-    lead_t = F.lead("_t").over(w)
-    prev_uid = F.when(lag_t.isNull(), F.col("_prev_last.uid")).otherwise(F.lag("uid").over(w))
-    prev_t = F.coalesce(lag_t, F.col("_prev_last._t"))
-    next_uid = F.when(lead_t.isNull(), F.col("_next_first.uid")).otherwise(F.lead("uid").over(w))
-    next_t = F.coalesce(lead_t, F.col("_next_first._t"))
-    flagged = j.select(
-        "scan_id", "reader_id", "uid", "ts", "_t", "_b",
-        F.coalesce((prev_uid == F.col("uid")) & (F.col("_t") - prev_t < gap), F.lit(False))
-        .alias("_continues"),
-        F.coalesce((next_uid == F.col("uid")) & (next_t - F.col("_t") < gap), F.lit(False))
-        .alias("_continued"),
-    ).checkpoint()
-    singles = (flagged.filter(~F.col("_continues") & ~F.col("_continued"))
-               .select("scan_id", "reader_id", "uid", "ts"))
-
-    # Rows of longer bursts: key each by the (t, scan_id) of its burst's first scan.
-    start_key = F.when(~F.col("_continues"), F.struct("_t", "scan_id"))
-    run = Window.partitionBy("reader_id", "_b").orderBy("_t", "scan_id") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    keyed = flagged.withColumn("_start", start_key) \
-        .withColumn("_key", F.last("_start", ignorenulls=True).over(run))
-    carried = (keyed.groupBy("reader_id", "_b").agg(F.max("_start").alias("_bucket_start"))
-               .withColumn("_carry", F.max("_bucket_start").over(
-                   wb.rowsBetween(Window.unboundedPreceding, -1)))
-               .select("reader_id", "_b", "_carry"))
-    multi = (keyed.filter(F.col("_continues") | F.col("_continued"))
-             .join(carried, ["reader_id", "_b"], "left")
-             .withColumn("_key", F.coalesce("_key", "_carry")))
-
-    bursts = multi.groupBy("reader_id", "_key").agg(
-        F.array_sort(F.collect_list(F.struct("_t", "scan_id", "uid", "ts"))).alias("_rows"))
+    t = epoch_micros(F.col("ts"))
+    own = F.floor(t / F.lit(width)).cast("long")
+    # The next bucket has to know the scans less than ``seconds`` before it.
+    buckets = F.when(F.floor((t + gap) / F.lit(width)) > own, F.array(own, own + 1)) \
+        .otherwise(F.array(own))
+    s = base.select("scan_id", "reader_id", "uid", "ts", F.explode(buckets).alias("_b"))
+
+    w = Window.partitionBy("reader_id", "_b").orderBy("ts", "scan_id")
+    # Copies of a scan share its time, so they follow each other.
+    s = s.withColumn("_copy", F.coalesce(F.lag("scan_id").over(w) == F.col("scan_id"),
+                                         F.lit(False))).where("not _copy")
+    continues = F.coalesce((F.lag("uid").over(w) == F.col("uid"))
+                           & (t - epoch_micros(F.lag("ts").over(w)) < gap), F.lit(False))
+    s = s.withColumn("_starts", ~continues).withColumn("_own", own.eqNullSafe(F.col("_b")))
+    start = F.max(F.when(F.col("_own") & F.col("_starts"), t)).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    s = s.withColumn("_start", start).where(
+        F.col("_own") & (F.col("_starts") | F.col("_start").isNull() | (t - F.col("_start") >= gap)))
+    s = stored(s.select("scan_id", "reader_id", "uid", "ts", "_b", "_starts", "_start"), "debounce")
+    columns = ["scan_id", "reader_id", "uid", "ts"]
+
+    # A burst that began in an earlier bucket is that reader's last one there.
+    before = Window.partitionBy("reader_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = s.groupBy("reader_id", "_b").agg(
+        F.max(F.when(F.col("_starts"), F.col("_start"))).alias("_last")).select(
+        "reader_id", "_b", F.max("_last").over(before).alias("_carry"))
+    bursts = (s.where("not _starts").join(carried, ["reader_id", "_b"], "left")
+              .withColumn("_start", F.coalesce("_start", "_carry"))
+              .groupBy("reader_id", "_start").agg(
+                  F.array_sort(F.collect_list(F.struct(t.alias("_t"), "scan_id", "uid", "ts")))
+                  .alias("_rows")))
     empty = F.filter(F.col("_rows"), lambda x: F.lit(False))
-    init = F.struct(F.lit(None).cast("long").alias("last"), empty.alias("kept"))
     folded = F.aggregate(
-        F.col("_rows"), init,
+        F.col("_rows"), F.struct(F.col("_start").alias("last"), empty.alias("kept")),
         lambda st, x: F.when(st["last"].isNull() | (x["_t"] - st["last"] >= gap),
                              F.struct(x["_t"].alias("last"),
                                       F.array_append(st["kept"], x).alias("kept")))
@@ -144,67 +111,37 @@ def debounce(scans: DataFrame, seconds: int = DEBOUNCE_SECONDS,
         lambda st: st["kept"])
     kept = (bursts.select("reader_id", F.explode(folded).alias("k"))
             .select("k.scan_id", "reader_id", "k.uid", "k.ts"))
-    return singles.unionByName(kept)
+    return s.where("_starts").select(columns).unionByName(kept)
 
 
-def toggle(accepted: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+def toggle(accepted: DataFrame) -> DataFrame:
     """In/Out transitions of accepted scans.
 
     Per uid, over accepted scans in ``(ts, scan_id)`` order across readers and
     days, never reset: the first is In, then Out, In, and so on.  Each row
     carries the card's state after it: In sets ``time_in`` and keeps the earlier
-    ``time_out``; Out sets ``time_out`` and keeps ``time_in``.
+    ``time_out``; Out sets ``time_out`` and keeps ``time_in``.  As the two take
+    turns, what a row keeps is the time of the scan before it.
 
     Output: ``scan_id, reader_id, uid, ts, status, time_in, time_out``.
     """
-    a = _bucketed(accepted.select("scan_id", "reader_id", "uid", "ts"), bucket_seconds)
-    w = Window.partitionBy("uid", "_b").orderBy("_t", "scan_id")
-    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = F.row_number().over(w)
-    odd = (local % 2) == 1
-    # Local running latest ts at odd and at even local positions; which parity is
-    # In depends on how many scans the card had in earlier buckets.
-    windowed = a.select(
-        "scan_id", "reader_id", "uid", "ts", "_b",
-        local.alias("_pos"),
-        F.max(F.when(odd, F.col("ts"))).over(run).alias("_run_odd"),
-        F.max(F.when(~odd, F.col("ts"))).over(run).alias("_run_even"),
-    )
-    checkpoint_root(windowed.sparkSession)
-    windowed = windowed.checkpoint()
-    wb = Window.partitionBy("uid").orderBy("_b")
-    before = wb.rowsBetween(Window.unboundedPreceding, -1)
-    summary = windowed.groupBy("uid", "_b").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max(F.when(F.col("_pos") % 2 == 1, F.col("ts"))).alias("_odd"),
-        F.max(F.when(F.col("_pos") % 2 == 0, F.col("ts"))).alias("_even"),
-    )
-    offset = F.coalesce(F.sum("_n").over(before), F.lit(0))
-    summary = summary.withColumn("_offset", offset)
-    even_offset = (F.col("_offset") % 2) == 0
-    summary = summary.select(
-        "uid", "_b", "_offset",
-        F.max(F.when(even_offset, F.col("_odd")).otherwise(F.col("_even"))).over(before)
-        .alias("_carry_in"),
-        F.max(F.when(even_offset, F.col("_even")).otherwise(F.col("_odd"))).over(before)
-        .alias("_carry_out"),
-    )
-    j = windowed.join(summary, ["uid", "_b"], "left")
-    is_in = ((F.col("_offset") + F.col("_pos")) % 2) == 1
-    in_local = F.when((F.col("_offset") % 2) == 0, F.col("_run_odd")).otherwise(F.col("_run_even"))
-    out_local = F.when((F.col("_offset") % 2) == 0, F.col("_run_even")).otherwise(F.col("_run_odd"))
-    return j.select(
+    w = Window.partitionBy("uid").orderBy("ts", "scan_id")
+    rows = accepted.select("scan_id", "reader_id", "uid", "ts",
+                           (F.row_number().over(w) % 2 == 1).alias("_odd"),
+                           F.lag("ts").over(w).alias("_before"))
+    is_in = F.col("_odd") & F.col("ts").isNotNull()
+    return rows.select(
         "scan_id", "reader_id", "uid", "ts",
         F.when(is_in, F.lit("In")).otherwise(F.lit("Out")).alias("status"),
-        F.coalesce(in_local, F.col("_carry_in")).alias("time_in"),
-        F.coalesce(out_local, F.col("_carry_out")).alias("time_out"),
+        F.when(is_in, F.col("ts")).otherwise(F.col("_before")).alias("time_in"),
+        F.when(is_in, F.col("_before")).otherwise(F.col("ts")).alias("time_out"),
     )
 
 
 def transitions(scans: DataFrame, seconds: int = DEBOUNCE_SECONDS,
                 bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Raw reader log to In/Out transitions: clean, debounce, toggle."""
-    return toggle(debounce(scans, seconds, bucket_seconds), bucket_seconds)
+    return toggle(debounce(scans, seconds, bucket_seconds))
 
 
 def latest_state(trans: DataFrame) -> DataFrame:

@@ -80,3 +80,13 @@ def test_cleaning_rules(spark):
     assert got == {1: ("0A 0B 0C 0D", True), 3: ("0a 0b 0c 0d", False),
                    4: ("0A 0B 0C", False), 5: ("0A0B 0C 0D", False)}
     assert presence.distinct_scans(_scans(spark, rows + rows)).count() == 1
+
+
+def test_each_scan_is_moved_once_for_its_reader_and_once_for_its_card(spark, capsys):
+    rows = [(i, "R1", f"0A 0B 0C {i % 3:02X}", T0 + dt.timedelta(seconds=9 * i)) for i in range(30)]
+    moves = presence.toggle(_scans(spark, rows))
+    moves.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    moves = presence.transitions(_scans(spark, rows), bucket_seconds=60)
+    assert moves.where("status = 'In'").count() == 15
