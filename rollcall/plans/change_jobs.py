@@ -24,7 +24,7 @@ from rollcall.operators.reports import latest_attendance
 from rollcall.plans.common import table, tables
 from rollcall.sources import snapshots as snap
 from rollcall.streaming.dated_store import DatedStore
-from rollcall.workspace import run_folder
+from rollcall.workspace import run_folder, stored
 
 ARCHIVE_STAMP = "2026-02-14 00:00:00"
 NEXT_DATE = "2026-02-14"
@@ -253,8 +253,8 @@ def snapshot_write(spark: SparkSession, root: str, out: str | None = None) -> Da
     """Current card state from the reader log, written as tag-keyed JSON files."""
     state = presence.latest_state(presence.transitions(table(spark, root, "scans")))
     fmt = "yyyy-MM-dd HH:mm:ss"
-    rows = state.select("uid", "status", F.date_format("time_in", fmt).alias("time_in"),
-                        F.date_format("time_out", fmt).alias("time_out"))
+    rows = stored(state.select("uid", "status", F.date_format("time_in", fmt).alias("time_in"),
+                               F.date_format("time_out", fmt).alias("time_out")), "card-state")
     path = out or run_folder(spark, "snapshot_write")
     snap.write_state(rows, path)
     return rows
