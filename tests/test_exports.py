@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from rollcall import schemas
-from rollcall.plans import report_jobs
+from rollcall.plans import change_jobs, report_jobs
 from rollcall.plans.common import table, tables
 from rollcall.sources import exports
 
@@ -88,3 +88,11 @@ def test_roster_keeps_times_of_rows_without_status(spark, tmp_path):
     assert (row.status, row.time_in, row.remark) == ("absent", at, " note\n")
     back = report_jobs.report_export(spark, str(tmp_path)).first()
     assert (back.status, back.time_in, back.remark) == (None, at, " note\n")
+
+
+def test_written_card_states_are_not_worked_out_again(spark, tiny, capsys):
+    rows = change_jobs.snapshot_write(spark, tiny)
+    assert not rows.isEmpty()
+    capsys.readouterr()
+    rows.explain()
+    assert "Exchange" not in capsys.readouterr().out
