@@ -4,6 +4,7 @@ All texts, credentials and labels here are made up for the tests."""
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import itertools
 import math
@@ -15,9 +16,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from rollcall import workspace
 from rollcall.llm import (components, decontaminate, language_model, licenses, packing, quality,
                           repeats, secrets, similar, toxicity, vectors)
 
@@ -394,3 +397,21 @@ def test_empty_tables(spark, docs):
     assert toxicity.fit(none, labels).bias < 0
     assert vectors.near_duplicates(docs.sparkSession.createDataFrame(
         [], "vec_id long, embedding array<double>")).count() == 0
+
+
+def test_language_model_holds_few_blocks_at_once(spark):
+    length = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(length)
+    spark.conf.set(length, "1")         # one text to a block
+    try:
+        docs = spark.range(0, 9, 1, 1).selectExpr("id doc_id", "concat('word ', id) text",
+                                                  "false held")
+        found = language_model.score_texts(docs)
+        assert found.count() == 9
+    finally:
+        spark.conf.set(length, before)
+    root = re.sub("^file:", "", workspace.checkpoint_root(spark))
+    newest = max(glob.glob(f"{root}/rollcall/blocks/*"), key=os.path.getmtime)
+    groups = [pq.ParquetFile(f).metadata for f in glob.glob(f"{newest}/*.parquet")]
+    rows = [m.row_group(k).num_rows for m in groups for k in range(m.num_row_groups)]
+    assert sum(rows) == 9 and max(rows) <= language_model.BLOCKS_AT_ONCE
