@@ -38,6 +38,17 @@ def school(spark):
     return presence.toggle(accepted), students
 
 
+def test_scans_stay_grouped_by_card_when_they_meet_classes(spark):
+    trans, students = school(spark)
+    segments = spark.createDataFrame(
+        [("s1", "Mon", "c1", 28_000, 28_000, 30_000), ("s2", "Tue", "c1", 28_000, 28_000, 30_000),
+         ("s2", "Sun", "c2", 0, 0, 90_000), ("s2", "mon", "c3", 0, 0, 86_399)],
+        "student_id string, day string, class_id string, start_time int, seg_start int, seg_end int")
+    placed = ledger.applied_transitions(trans, students, segments)
+    assert [(r.student_id, r.class_id, r.scan_id) for r in placed.collect()] == [("s1", "c1", 1)]
+    assert moves_by(placed, "student_id", "_day") == 0 and moves_by(placed, "uid") == 1
+
+
 def test_kept_tables_are_written_where_their_rows_are(spark):
     checkpoint_root(spark)
     store = DatedStore(spark, run_folder(spark, "store-test"))
