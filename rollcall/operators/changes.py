@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.clock import day_short, parse_local_time, second_of_day
-from rollcall.operators.ledger import arrival_status, resolve_students
+from rollcall.functions.clock import at_second, day_short, parse_local_time, second_of_day
+from rollcall.operators.ledger import arrival_status
 from rollcall.schemas import ATTENDANCE_COLUMNS, HISTORY_COLUMNS
 
 KEY = ["student_id", "class_id", "attendance_date"]
@@ -87,10 +87,20 @@ def apply_check_outs(attendance: DataFrame, placed_outs: DataFrame) -> DataFrame
     return overlay(attendance, ch)
 
 
-def scan_events(trans: DataFrame, students: DataFrame) -> DataFrame:
-    """Transitions with ``student_id`` and an ``_order`` tie-break column."""
-    t = trans.select("scan_id", "uid", "ts", "status").withColumn("_order", F.col("scan_id"))
-    return resolve_students(t, students)
+def place_scans(trans: DataFrame, students: DataFrame, targets: DataFrame) -> DataFrame:
+    """Transitions placed on the attendance rows of their card's holders whose class is chosen at
+    ``ts``, with an ``_order`` tie-break column.
+
+    The rows, which are few beside the log, are given their student's card and the time they
+    cover, so transitions, which come grouped by card, stay where they are."""
+    day = F.col("attendance_date")
+    t = targets.join(students.select("student_id", F.col("rfid").alias("_rfid")), "student_id").select(
+        "_rfid", "student_id", "attendance_id", "class_id", "attendance_date", "start_time",
+        at_second(day, F.greatest("seg_start", F.lit(0))).alias("_from"),
+        at_second(day, F.least("seg_end", F.lit(86_399)) + 1).alias("_until"))
+    e = trans.select("scan_id", "uid", "ts", "status").withColumn("_order", F.col("scan_id"))
+    return e.join(t, (e["uid"] == t["_rfid"]) & (e["ts"] >= t["_from"]) & (e["ts"] < t["_until"])) \
+        .drop("_rfid", "_from", "_until")
 
 
 # ---------------------------------------------------------------------------

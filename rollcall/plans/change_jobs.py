@@ -35,9 +35,8 @@ def _placed_transitions(spark: SparkSession, root: str, status: str) -> tuple[Da
     att, scans, students, classes = tables(spark, root, "attendance", "scans", "students",
                                            "classes")
     trans = presence.transitions(scans).filter(F.col("status") == status)
-    events = ch.scan_events(trans, students)
     targets = ch.target_segments(att, tt.chosen_segments(classes))
-    return att, ch.place_on_rows(events, targets, "ts")
+    return att, ch.place_scans(trans, students, targets)
 
 
 def apply_check_ins(spark: SparkSession, root: str, grace: int = GRACE_SECONDS) -> DataFrame:

@@ -49,6 +49,18 @@ def test_scans_stay_grouped_by_card_when_they_meet_classes(spark):
     assert moves_by(placed, "student_id", "_day") == 0 and moves_by(placed, "uid") == 1
 
 
+def test_scans_stay_grouped_by_card_when_they_meet_rows(spark):
+    trans, students = school(spark)
+    day = MONDAY.date()
+    targets = spark.createDataFrame(
+        [(1, "s1", "c1", day, 28_000, 28_000, 28_800), (2, "s2", "c1", day, 28_000, 28_000, 28_799)],
+        "attendance_id long, student_id string, class_id string, attendance_date date, "
+        "start_time int, seg_start int, seg_end int")
+    placed = changes.place_scans(trans, students, targets)
+    assert [(r.attendance_id, r.scan_id) for r in placed.collect()] == [(1, 1)]
+    assert moves_by(placed, "student_id", "_date") == 0 and moves_by(placed, "uid") == 1
+
+
 def test_kept_tables_are_written_where_their_rows_are(spark):
     checkpoint_root(spark)
     store = DatedStore(spark, run_folder(spark, "store-test"))
