@@ -54,10 +54,12 @@ def unknown_tag_report(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_tags_per_day_approx(spark: SparkSession, root: str, rsd: float = 0.01
                                  ) -> DataFrame:
-    """Approximate distinct cards per (date, reader): HyperLogLog++ sketches,
-    merged map-side, so no per-day set of tags is ever held."""
-    s = presence.distinct_scans(table(spark, root, "scans"))
-    return s.groupBy(F.to_date("ts").alias("scan_date"), "reader_id").agg(
+    """Approximate distinct cards per (date, reader): HyperLogLog++ sketches, so no
+    per-day set of tags is ever held.  A sketch takes 13 KB, so the scans of a reader's
+    day are brought together first and each task holds sketches of its own days only."""
+    s = presence.distinct_scans(table(spark, root, "scans")).select(
+        F.to_date("ts").alias("scan_date"), "reader_id", "uid")
+    return s.repartition("scan_date", "reader_id").groupBy("scan_date", "reader_id").agg(
         F.approx_count_distinct("uid", rsd).cast("double").alias("approx_tags"))
 
 
