@@ -47,7 +47,7 @@ def class_contacts(spark: SparkSession, root: str) -> DataFrame:
     day = F.col("attendance_date")
     begins, ends = clock.at_second(day, F.col("start_time")), clock.at_second(day, F.col("end_time"))
     left = F.when(F.col("time_out") >= F.col("time_in"), F.col("time_out"))
-    stays = (history.latest_per_key(archive).where("time_in is not null")
+    stays = (history.latest_per_key(archive, "time_in", "time_out").where("time_in is not null")
              .join(tt.meeting_classes(classes).select("class_id", "start_time", "end_time"), "class_id")
              .select("class_id", "attendance_date", "student_id",
                      F.greatest("time_in", begins).alias("since"),

@@ -61,6 +61,17 @@ def test_scans_stay_grouped_by_card_when_they_meet_rows(spark):
     assert moves_by(placed, "student_id", "_date") == 0 and moves_by(placed, "uid") == 1
 
 
+def test_latest_rows_move_before_they_are_sorted_and_only_as_asked(spark):
+    rows = spark.createDataFrame(
+        [(k, "s", "c", MONDAY.date(), f"status {k}", "remark", MONDAY) for k in (1, 3, 2)],
+        "attendance_id long, student_id string, class_id string, attendance_date date, "
+        "status string, remark string, archived_at timestamp_ntz")
+    latest = history.latest_per_key(rows, "status")
+    assert [tuple(r) for r in latest.collect()] == [("s", "c", MONDAY.date(), "status 3")]
+    steps = plan(latest)
+    assert steps.rindex("Aggregate") < steps.index("Exchange") and "max_by(struct(remark" not in steps
+
+
 def test_kept_tables_are_written_where_their_rows_are(spark):
     checkpoint_root(spark)
     store = DatedStore(spark, run_folder(spark, "store-test"))
