@@ -186,7 +186,9 @@ def flag_time_labels(spark: SparkSession, root: str) -> DataFrame:
 
 def calendar_parts(spark: SparkSession, root: str) -> DataFrame:
     """Local date, second of day and weekday names of every scan."""
-    s = table(spark, root, "scans").select("scan_id", "ts").dropDuplicates(["scan_id"])
+    # Copies are rare: brought together first, a task holds its share of the ids, not a file's.
+    s = table(spark, root, "scans").select("scan_id", "ts").repartition("scan_id") \
+        .dropDuplicates(["scan_id"])
     ts = F.col("ts")
     return s.select("scan_id", F.to_date(ts).alias("local_date"),
                     clock.second_of_day(ts).alias("second_of_day"),

@@ -72,6 +72,20 @@ def test_latest_rows_move_before_they_are_sorted_and_only_as_asked(spark):
     assert steps.rindex("Aggregate") < steps.index("Exchange") and "max_by(struct(remark" not in steps
 
 
+def test_sketches_and_copies_are_kept_for_own_keys_only(spark):
+    root = run_folder(spark, "scans-test")
+    spark.createDataFrame([(1, "R1", "AA BB CC DD", MONDAY)] * 2, SCANS).write.parquet(
+        f"{root}/scans.parquet")
+    tags = scan_jobs.distinct_tags_per_day_approx(spark, root)
+    assert [r.approx_tags for r in tags.collect()] == [1.0]
+    steps = plan(tags)
+    assert steps.rindex("approx_count_distinct") < steps.index("Exchange")
+    parts = report_jobs.calendar_parts(spark, root)
+    assert parts.count() == 1
+    steps = plan(parts)
+    assert steps.rindex("Aggregate") < steps.index("Exchange")
+
+
 def test_kept_tables_are_written_where_their_rows_are(spark):
     checkpoint_root(spark)
     store = DatedStore(spark, run_folder(spark, "store-test"))
