@@ -90,3 +90,12 @@ def test_each_scan_is_moved_once_for_its_reader_and_once_for_its_card(spark, cap
     assert plan.count("Exchange") == 1 and "Join" not in plan
     moves = presence.transitions(_scans(spark, rows), bucket_seconds=60)
     assert moves.where("status = 'In'").count() == 15
+
+
+def test_packed_tags_keep_every_text(spark):
+    # Tags made up for the test.
+    tags = ["04 AA BB CC", "00 00 00 01", "FF FF FF FF", "04 aa BB CC", "04AABBCC", "", None]
+    scans = spark.createDataFrame(list(enumerate(tags)), "scan_id long, uid string")
+    packed = presence.packed(scans)
+    assert [r.scan_id for r in packed.where("card is not null").collect()] == [0, 1, 2]
+    assert [r.uid for r in presence.unpacked(packed).orderBy("scan_id").collect()] == tags
