@@ -20,16 +20,17 @@ KEY = ["student_id", "class_id", "attendance_date"]
 DAYS_IN_SHEET = 31
 
 
-def latest_per_key(history: DataFrame, *columns: str) -> DataFrame:
+def latest_per_key(history: DataFrame, *columns: str, together: list[str] = KEY) -> DataFrame:
     """One row per attendance key: latest ``archived_at``, ties by largest
     ``attendance_id``.  ``columns`` names those wanted beside the key, by default all.
 
     Keys are hardly ever repeated, so rows are brought together by key before any is
-    dropped; a task then sorts its share of the keys and not a whole piece of a file."""
+    dropped; a task then sorts its share of the keys and not a whole piece of a file.
+    ``together`` names the columns of the key whose rows have to share a task."""
     others = list(columns) or [c for c in history.columns if c not in KEY]
     best = F.max_by(F.struct(*others), F.struct("archived_at", "attendance_id"))
     rows = history.select(*dict.fromkeys([*KEY, *others, "archived_at", "attendance_id"]))
-    return rows.repartition(*KEY).groupBy(*KEY).agg(best.alias("_r")).select(*KEY, *[f"_r.{c}" for c in others])
+    return rows.repartition(*together).groupBy(*KEY).agg(best.alias("_r")).select(*KEY, *[f"_r.{c}" for c in others])
 
 
 def in_month(rows: DataFrame, year: int | None, month: int, col: str = "attendance_date"

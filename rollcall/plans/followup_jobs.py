@@ -42,28 +42,31 @@ def class_contacts(spark: SparkSession, root: str) -> DataFrame:
     and when last.
 
     A stay without a usable check-out lasts until the class ends.  Stays meet only within one
-    class on one date, so a pair costs no more than the class is large."""
+    class on one date, so a pair costs no more than the class is large.  All dates of a class are
+    worked on in one task, which moves each pair on once and not once for each date."""
     archive, classes = tables(spark, root, "attendance_history", "classes")
     day = F.col("attendance_date")
     begins, ends = clock.at_second(day, F.col("start_time")), clock.at_second(day, F.col("end_time"))
     left = F.when(F.col("time_out") >= F.col("time_in"), F.col("time_out"))
-    stays = (history.latest_per_key(archive, "time_in", "time_out").where("time_in is not null")
+    stays = (history.latest_per_key(archive, "time_in", "time_out", together=["class_id"])
+             .where("time_in is not null")
              .join(tt.meeting_classes(classes).select("class_id", "start_time", "end_time"), "class_id")
              .select("class_id", "attendance_date", "student_id",
                      F.greatest("time_in", begins).alias("since"),
                      F.least(F.coalesce(left, ends), ends).alias("until"))
-             .where("since < until"))
-    a, b = stays.alias("a"), stays.alias("b")
-    together = a.join(b, (F.col("a.class_id") == F.col("b.class_id"))
-                      & (F.col("a.attendance_date") == F.col("b.attendance_date"))
-                      & (F.col("a.student_id") < F.col("b.student_id"))
-                      & (F.col("a.since") < F.col("b.until")) & (F.col("b.since") < F.col("a.until")))
+             .where("since < until and attendance_date is not null"))
+    present = stays.groupBy("class_id", "attendance_date").agg(
+        F.array_sort(F.collect_list(F.struct("student_id", "since", "until"))).alias("all"))
+    together = (present.select("attendance_date", "all", F.posexplode("all").alias("place", "a"))
+                .select("attendance_date", "a", F.explode(F.slice(
+                    "all", F.col("place") + 2, F.size("all"))).alias("b"))
+                .where("a.student_id < b.student_id and a.since < b.until and b.since < a.until"))
     shared = F.timestamp_diff("MICROSECOND", F.greatest("a.since", "b.since"),
                               F.least("a.until", "b.until"))
     return together.groupBy(F.col("a.student_id").alias("student_a"),
                             F.col("b.student_id").alias("student_b")).agg(
         F.count(F.lit(1)).alias("n_sessions"), (F.sum(shared) / 6e7).alias("shared_minutes"),
-        F.max("a.attendance_date").alias("last_date"))
+        F.max("attendance_date").alias("last_date"))
 
 
 def reader_rooms(spark: SparkSession, root: str) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+from rollcall import schemas
 from rollcall.operators import changes, history, ledger, presence
-from rollcall.plans import scan_jobs
+from rollcall.plans import followup_jobs, scan_jobs
 from rollcall.streaming.dated_store import DatedStore
 from rollcall.workspace import checkpoint_root, run_folder
 
@@ -88,3 +89,17 @@ def test_kept_tables_are_written_where_their_rows_are(spark):
     back, dates = store.write("rows", rows, "day")
     assert back.count() == 40 and dates == [MONDAY.date()]
     assert len(back.inputFiles()) == 4
+
+
+def test_all_dates_of_a_class_share_a_task_when_contacts_are_found(spark, tmp_path):
+    days = [MONDAY + dt.timedelta(weeks=k) for k in range(3)]
+    spark.createDataFrame(
+        [(k * 10 + n, f"s{n}", "c1", day.date(), "present", day, None, "t", None, day)
+         for k, day in enumerate(days) for n in range(3)], schemas.ATTENDANCE_HISTORY) \
+        .write.parquet(f"{tmp_path}/attendance_history.parquet")
+    spark.createDataFrame([("c1", "7-A", "M1", "t", "Mon", 28_800, 32_400)], schemas.CLASSES) \
+        .write.parquet(f"{tmp_path}/classes.parquet")
+    found = followup_jobs.class_contacts(spark, str(tmp_path))
+    assert {tuple(r) for r in found.collect()} == {
+        (a, b, 3, 180.0, days[-1].date()) for a, b in (("s0", "s1"), ("s0", "s2"), ("s1", "s2"))}
+    assert moves_by(found, "class_id", "attendance_date") == 0 and moves_by(found, "class_id") > 0
