@@ -6,14 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Characters stripped from both ends of a raw reader line: space, tab, CR, LF.
-EDGE_WHITESPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
+EDGE_WHITESPACE = " \t\r\n"
 #: Four upper-case hex pairs joined by single spaces, nothing before or after.
 TAG_PATTERN = r"^[0-9A-F]{2}( [0-9A-F]{2}){3}\z"
 
 
 def clean_uid(uid: Column) -> Column:
     """Strip spaces, tabs, CR and LF from both ends; keep case and inner text."""
-    return F.regexp_replace(uid, EDGE_WHITESPACE, "")
+    return F.btrim(uid, F.lit(EDGE_WHITESPACE))
 
 
 def is_well_formed(tag: Column) -> Column:
@@ -35,5 +35,5 @@ def tag_from_bytes(b: Column) -> Column:
 def tag_from_int(n: Column, width: int = 4) -> Column:
     """Render an integer as ``width`` big-endian bytes, in reader text form."""
     hexed = F.lpad(F.upper(F.hex(n.cast("long"))), 2 * width, "0")
-    hexed = F.substring(hexed, -2 * width, 2 * width)
-    return F.regexp_replace(hexed, "(..)(?!$)", "$1 ")
+    pairs = [F.substring(hexed, 2 * (k - width), 2) for k in range(width)]
+    return F.when(n.isNotNull(), F.concat_ws(" ", *pairs))

@@ -34,7 +34,7 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     lines that do not give exactly eight fields, a 0/1 ``is_regular`` and an
     integer ``rfid_no``, with ``reject_reason``.
     """
-    t = F.regexp_replace(F.col("line"), EDGE_WHITESPACE, "")
+    t = F.btrim(F.col("line"), F.lit(EDGE_WHITESPACE))
     tup = lines.withColumn("_t", t).filter(
         F.col("_t").startswith("(") & (F.col("_t").endswith("),") | F.col("_t").endswith(");")))
     inner = F.expr("substring(_t, 2, char_length(_t) - 3)")

@@ -103,3 +103,14 @@ def test_all_dates_of_a_class_share_a_task_when_contacts_are_found(spark, tmp_pa
     assert {tuple(r) for r in found.collect()} == {
         (a, b, 3, 180.0, days[-1].date()) for a, b in (("s0", "s1"), ("s0", "s2"), ("s1", "s2"))}
     assert moves_by(found, "class_id", "attendance_date") == 0 and moves_by(found, "class_id") > 0
+
+
+def test_tags_of_scans_are_cleaned_and_packed_without_replacing_by_pattern(spark):
+    scans = spark.createDataFrame(
+        [(1, "R1", " \t0A 00 FF 1B\r\n", MONDAY), (2, "R1", "0a 00 FF 1B ", MONDAY),
+         (3, "R1", " \n", MONDAY), (4, "R2", None, MONDAY)], SCANS)
+    assert [(r.scan_id, r.uid) for r in presence.clean_scans(scans).collect()] == [
+        (1, "0A 00 FF 1B"), (2, "0a 00 FF 1B")]
+    back = presence.unpacked(presence.packed(presence.clean_scans(scans)))
+    assert sorted(r.uid for r in back.collect()) == ["0A 00 FF 1B", "0a 00 FF 1B"]
+    assert "regexp_replace" not in plan(back)
