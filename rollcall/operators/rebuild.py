@@ -14,17 +14,18 @@ from rollcall.operators import ledger as lg
 from rollcall.operators import timetable as tt
 from rollcall.operators.changes import KEY, validate_events
 
-_CARD, _EVENT, _REMARK = 0, 1, 2
 
-
-def _card_changes(trans: DataFrame, students: DataFrame, enrolled: DataFrame,
-                  segments: DataFrame) -> DataFrame:
+def _card_times(trans: DataFrame, students: DataFrame, enrolled: DataFrame,
+                segments: DataFrame) -> DataFrame:
+    """When a card last came to each session, last came late and first left.  Only times are kept,
+    as cards change nearly every row, teachers few."""
     moves = lg.applied_transitions(trans, students, tt.enrolled_segments(enrolled, segments))
     status = lg.arrival_status(F.col("ts"), F.col("attendance_date"), F.col("start_time"))
-    return moves.select(*KEY, F.struct(F.col("ts").alias("at"), F.lit(_CARD).alias("kind"),
-                                       F.col("scan_id").alias("id")).alias("place"),
-                        F.lower("status").alias("does"), F.col("ts").alias("time"),
-                        status.alias("status"))
+    is_in, is_out = (F.lower("status") == does for does in ("in", "out"))
+    return moves.groupBy(*KEY).agg(
+        F.max(F.when(is_in, F.col("ts"))).alias("card_in"),
+        F.max(F.when(is_in & (status == "late"), F.col("ts"))).alias("card_late"),
+        F.min(F.when(is_out, F.col("ts"))).alias("card_out"))
 
 
 def _placed(sent: DataFrame, enrolled: DataFrame, segments: DataFrame, start: str, end: str
@@ -60,30 +61,37 @@ def rebuild_attendance(trans: DataFrame, students: DataFrame, classes: DataFrame
                                          .when(nobody, "missing_student")),
                       enrolled, segments, start, end)
 
-    def place(kind: int):
-        return F.struct(F.col("received_at").alias("at"), F.lit(kind).alias("kind"),
-                        F.col("event_id").alias("id")).alias("place")
-
     applied = F.col("reject_reason").isNull()
-    changes = _card_changes(trans, students, enrolled, segments).unionByName(
-        events.where(applied).select(*KEY, place(_EVENT), F.col("status_norm").alias("does"),
-                                     F.col("event_time").alias("time"),
-                                     F.lit("present").alias("status")),
-        allowMissingColumns=True).unionByName(
-        remarks.where(applied).select(*KEY, place(_REMARK), F.lit("remark").alias("does"),
+    sent = events.where(applied).select(
+        *KEY, "received_at", "event_id", F.col("status_norm").alias("does"),
+        F.col("event_time").alias("time"), F.lit("present").alias("status")).unionByName(
+        remarks.where(applied).select(*KEY, "received_at", "event_id", F.lit("remark").alias("does"),
                                       "remark", "teacher_username"), allowMissingColumns=True)
 
     def one(pick, does: str, *columns: str):
-        is_it = F.col("does") == does
-        value = F.struct(F.col("place.at").alias("at"), *columns)
-        return pick(F.when(is_it, value), F.when(is_it, F.col("place")))
+        is_it, place = F.col("does") == does, F.struct("received_at", "event_id")
+        value = F.struct(F.col("received_at").alias("at"), *columns)
+        return pick(F.when(is_it, value), F.when(is_it, place))
 
-    folded = changes.groupBy(*KEY).agg(
+    by_teacher = sent.groupBy(*KEY).agg(
         one(F.max_by, "in", "time", "status").alias("came"),
         one(F.min_by, "out", "time").alias("left"),
         one(F.max_by, "remark", "remark", "teacher_username").alias("noted"))
     rows = lg.sessions(enrolled, lg.span_dates(enrolled, start, end)).select(*KEY) \
-        .join(folded, KEY, "left")
+        .join(_card_times(trans, students, enrolled, segments), KEY, "left") \
+        .join(by_teacher, KEY, "left")
+
+    # At one instant the card comes first: the last In is then the teacher's, the first Out is not.
+    late = F.when(F.col("card_late") == F.col("card_in"), "late").otherwise("present")
+    card_in = F.struct(F.col("card_in").alias("at"), F.col("card_in").alias("time"),
+                       late.alias("status"))
+    card_out = F.struct(F.col("card_out").alias("at"), F.col("card_out").alias("time"))
+    came_by_card = F.col("card_in").isNotNull() & (F.col("came").isNull()
+                                                   | (F.col("card_in") > F.col("came.at")))
+    left_by_card = F.col("card_out").isNotNull() & (F.col("left").isNull()
+                                                    | (F.col("card_out") <= F.col("left.at")))
+    rows = rows.withColumns({"came": F.when(came_by_card, card_in).otherwise(F.col("came")),
+                             "left": F.when(left_by_card, card_out).otherwise(F.col("left"))})
     rejected = [t.where(~applied).select(F.lit(name).alias("source"), "event_id", "reject_reason")
                 for name, t in (("manual_events", events), ("remarks", remarks))]
     return rows.select(

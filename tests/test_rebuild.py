@@ -111,6 +111,33 @@ def test_rebuild_equals_applying_one_after_another(spark, request, folder):
     assert {r[3] for r in table.values()} != {"system"}
 
 
+def test_a_card_and_a_teacher_at_one_instant(spark, capsys):
+    # A school day made up for the test: the card comes first, then what the teacher sends.
+    at = lambda minute: dt.datetime(2026, 1, 19, 8, minute)
+    students = spark.createDataFrame([(s, "A", f"04 AA BB C{s}", True, None, None, None, 1)
+                                      for s in "123"], schemas.STUDENTS)
+    classes = spark.createDataFrame([("c", "M", "7", "t", "Mon", 28_800, 32_400)], schemas.CLASSES)
+    enrolled = spark.createDataFrame([(s, "c", "preset", at(0).date()) for s in "123"],
+                                     schemas.STUDENT_CLASSES)
+    scans = spark.createDataFrame(
+        [(k, "r", f"04 AA BB C{s}", at(minute)) for k, (s, minute) in enumerate(
+            [("1", 20), ("1", 30), ("2", 20), ("2", 30)])], schemas.SCANS)
+    events = spark.createDataFrame(
+        [(k, "t", s, status, f"2026-01-19 08:{said}:00", at(minute)) for k, (s, status, said, minute)
+         in enumerate([("1", "in", "01", 20), ("1", "out", "59", 30), ("2", "in", "02", 19),
+                       ("2", "out", "58", 29), ("3", "out", "57", 40)])], schemas.MANUAL_EVENTS)
+    remarks = spark.createDataFrame([], schemas.REMARKS)
+    rows, _ = rebuild_attendance(presence.transitions(scans), students, classes, enrolled, events,
+                                 remarks, "2026-01-19", "2026-01-19")
+    assert {r.student_id: (r.status, r.time_in, r.time_out, r.updated_at) for r in rows.collect()} \
+        == {"1": ("present", at(1), at(30), at(30)), "2": ("late", at(20), at(58), at(29)),
+            "3": ("absent", None, at(57), at(40))}
+    # What cards do is summed up in columns of fixed width, without sorting it first.
+    rows.explain()
+    assert re.search(r"HashAggregate\(keys=\[student_id#\d+, class_id#\d+, attendance_date#\d+\], "
+                     r"functions=\[partial_max", capsys.readouterr().out)
+
+
 def test_joint_taps_across_bucket_edges(spark, tiny):
     scans, students = tables(spark, tiny, "scans", "students")
     accepted = models.debounce(models.clean([tuple(r) for r in scans.collect()]))
