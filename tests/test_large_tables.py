@@ -114,3 +114,18 @@ def test_tags_of_scans_are_cleaned_and_packed_without_replacing_by_pattern(spark
     back = presence.unpacked(presence.packed(presence.clean_scans(scans)))
     assert sorted(r.uid for r in back.collect()) == ["0A 00 FF 1B", "0a 00 FF 1B"]
     assert "regexp_replace" not in plan(back)
+
+
+def test_tags_travel_as_numbers_to_the_classes_of_their_holders(spark):
+    scans = spark.createDataFrame(
+        [(1, "R1", "0A 00 FF 1B\r", MONDAY), (2, "R1", "0A 00 FF 1C", MONDAY)], SCANS)
+    students = spark.createDataFrame([("s1", "0A 00 FF 1B"), ("s2", "0a 00 ff 1c"), ("s3", None)],
+                                     "student_id string, rfid string")
+    segments = spark.createDataFrame(
+        [(s, "Mon", "c1", 28_000, 28_000, 30_000) for s in ("s1", "s2", "s3")],
+        "student_id string, day string, class_id string, start_time int, seg_start int, seg_end int")
+    for numbered, tag in ((True, "card"), (False, "uid")):
+        trans = presence.transitions(scans, numbered=numbered)
+        placed = ledger.applied_transitions(trans, students, segments)
+        assert [(r.student_id, r.scan_id, r.status) for r in placed.collect()] == [("s1", 1, "In")]
+        assert moves_by(placed, tag) == 1
