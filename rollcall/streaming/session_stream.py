@@ -52,13 +52,17 @@ def run_sessions(spark: SparkSession, source: str, store: str, gap_seconds: int
             latest = before.agg(F.max("session_end")).first()[0]
             in_time = F.lit(True)
             if latest is not None:
-                in_time = F.col("ts") >= plus_seconds(F.lit(latest), -late_seconds)
-            kept.write("late", scans.where(~in_time), "scan_date")
+                bound = plus_seconds(F.lit(latest), -late_seconds)
+                in_time = F.col("ts") >= bound
+                # The date alone rules out most files.
+                kept.write("late", scans.where((F.col("scan_date") <= F.to_date(bound)) & ~in_time),
+                           "scan_date")
             found = readers.activity_sessions(scans.where(in_time), gap_seconds)
-            latest = max(filter(None, (latest, scans.agg(F.max("ts")).first()[0])))
             day = F.to_date("session_start")
             now, _ = kept.write("sessions", joined(before.unionByName(found), gap_seconds)
                                 .withColumn("day", day), "day", [])
+            # Scans that came too late are older than the latest, so sessions tell it.
+            latest = max(filter(None, (latest, now.agg(F.max("session_end")).first()[0])))
             closed = plus_seconds(F.col("session_end"), gap_seconds) <= plus_seconds(
                 F.lit(latest), -late_seconds)
             kept.write("closed", now.where(closed), "day")
