@@ -129,3 +129,15 @@ def test_tags_travel_as_numbers_to_the_classes_of_their_holders(spark):
         placed = ledger.applied_transitions(trans, students, segments)
         assert [(r.student_id, r.scan_id, r.status) for r in placed.collect()] == [("s1", 1, "In")]
         assert moves_by(placed, tag) == 1
+
+
+def test_ledgers_come_in_the_order_in_which_dates_are_written(spark):
+    trans, students = school(spark)
+    classes = spark.createDataFrame([("c1", "M1", "7-A", "t", "Mon", 28_800, 32_400)],
+                                    schemas.CLASSES)
+    enrolled = spark.createDataFrame([("s1", "c1", "preset", MONDAY.date())],
+                                     schemas.STUDENT_CLASSES)
+    rows = ledger.session_ledger(trans, students, classes, enrolled, "2026-01-05", "2026-01-18")
+    assert {r.attendance_date.day: r.status for r in rows.collect()} == {5: "present", 12: "absent"}
+    assert not re.search(r"Sort \[attendance_date#\d+ ASC NULLS FIRST\]",
+                         plan(rows.sortWithinPartitions("attendance_date")))
